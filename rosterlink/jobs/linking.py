@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.text import fold_ascii, match_key
+from rosterlink.jobs import duck
 from rosterlink.plans import linking
 from rosterlink.plans.profiles import profile_lines
 from rosterlink.plans.registry import ineligible_registry, prepare_registry, resolve_snapshot
@@ -87,3 +88,42 @@ def fold_ascii_names(spark: SparkSession, root: str) -> DataFrame:
     p = Tables(spark, root).profiles
     return p.select("row_id", fold_ascii("figure_name").alias("figure_name_ascii"),
                     fold_ascii("district_id").alias("district_id_ascii"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+
+LINK_BACKLOG_SQL = f"""WITH {duck.backlog_link_ctes()}
+SELECT row_id, id AS nr_cpf_candidato, CAST(link_pass AS INTEGER) AS link_pass, status
+FROM links"""
+
+LINK_STATUS_COUNTS_SQL = f"""WITH {duck.backlog_link_ctes()}
+SELECT CAST(link_pass AS INTEGER) AS link_pass, status, CAST(count(*) AS BIGINT) AS n_rows
+FROM links GROUP BY link_pass, status"""
+
+LINK_NORMALIZED_SQL = f"""WITH {duck.backlog_link_ctes()}
+SELECT row_id, id AS nr_cpf_candidato FROM p1 WHERE NOT inel"""
+
+RELINK_WITH_ALIASES_SQL = f"""WITH {duck.backlog_link_ctes()}
+SELECT row_id, id AS nr_cpf_candidato FROM p2 WHERE NOT inel"""
+
+UNMATCHED_REPORT_SQL = f"""WITH {duck.backlog_link_ctes()},
+report AS (
+  SELECT min(row_id) AS row_id, name_key, state_key, figure_id, url FROM links
+  WHERE status = 'unmatched' GROUP BY name_key, state_key, figure_id, url)
+SELECT r.row_id, r.name_key, r.state_key, r.figure_id, r.url, l.figure_name, l.district_id
+FROM report r JOIN lines l ON l.row_id = r.row_id"""
+
+SIMILAR_NAME_CANDIDATES_SQL = f"""WITH {duck.backlog_link_ctes()},
+report AS (
+  SELECT min(row_id) AS row_id, name_key, state_key, figure_id, url FROM links
+  WHERE status = 'unmatched' GROUP BY name_key, state_key, figure_id, url)
+SELECT r.row_id, ek.nr_cpf_candidato,
+       CAST(levenshtein(r.name_key, ek.name_key) AS INTEGER) AS distance
+FROM report r JOIN ek ON ek.figure_id = r.figure_id AND ek.state_key = r.state_key
+WHERE levenshtein(r.name_key, ek.name_key) <= 2"""
+
+MATCH_KEY_NAMES_SQL = f"""SELECT row_id, figure_name, {duck.match_key('figure_name')} AS name_key
+FROM profiles"""
+
+FOLD_ASCII_NAMES_SQL = f"""SELECT row_id, {duck.fold('figure_name')} AS figure_name_ascii,
+       {duck.fold('district_id')} AS district_id_ascii FROM profiles"""
