@@ -114,7 +114,7 @@ def flag_membership(df: DataFrame, reference: DataFrame, on: str = "nr_cpf_candi
         .withColumn("__member", F.lit(True))
     joined = df.join(ids, df[on] == ids["__member_key"], "left")
     flag = F.when(F.col("__member"), F.lit(yes)).when(F.col(guard).isNotNull(), F.lit(no))
-    return joined.drop("__member_key", "__member").withColumn(out, flag)
+    return joined.withColumn(out, flag).drop("__member_key", "__member")
 
 
 def union_by_name(*dfs: DataFrame) -> DataFrame:
