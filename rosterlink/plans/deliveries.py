@@ -332,7 +332,7 @@ def upsert_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
     again inserts nothing, so the merge is idempotent.
     """
     present = target.select(ID).distinct()
-    return target.unionByName(source.join(present, ID, "left_anti"))
+    return target.unionByName(anti_join(source, present, [ID], nulls_match=True))
 
 
 def conflicting_ids(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ landing whole in one task.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,13 +105,26 @@ def relink_with_aliases(unlinked: DataFrame, eligible: DataFrame, ineligible: Da
     return found.filter(~F.col("ineligible")).drop("ineligible")
 
 
-class BacklogLinks(NamedTuple):
-    rows: DataFrame
-    """One row per profile line and eligible match: row_id, nr_cpf_candidato,
-    link_pass, status, plus keys and carried columns."""
+STATUSES = ("accepted", "review", "repeat", "ineligible", "unmatched")
 
 
-STATUSES = ("accepted", "review", "repeat", "ineligible", "unmatched")
+def two_pass_lookup(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,
+                    aliases: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Both tolerant passes, before statuses: one row per line and eligible match.
+
+    Each row carries ``ineligible``, ``link_pass`` (the pass that found a
+    registry, else 2) and the person ID found, if any. A line's result
+    depends only on the line itself, so lines can be looked up in any order
+    or batch.
+    """
+    el_keys, in_keys = registry_keys(eligible), ineligible_keys(ineligible)
+    first = lookup(profile_keys(profiles, extra), el_keys, in_keys)
+    found = F.col("ineligible") | F.col("nr_cpf_candidato").isNotNull()
+    pass1 = first.filter(found).withColumn("link_pass", F.lit(1))
+    retry = rewrite_state_keys(first.filter(~found).drop("ineligible", "nr_cpf_candidato"),
+                               aliases)
+    pass2 = lookup(retry, el_keys, in_keys).withColumn("link_pass", F.lit(2))
+    return pass1.unionByName(pass2)
 
 
 def link_backlog(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,
@@ -133,19 +144,16 @@ def link_backlog(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame
     Also returns the keys (``state_key`` after the alias rewrite for pass 2)
     and any ``extra`` profile columns.
     """
-    el_keys, in_keys = registry_keys(eligible), ineligible_keys(ineligible)
-    first = lookup(profile_keys(profiles, extra), el_keys, in_keys)
-    found = F.col("ineligible") | F.col("nr_cpf_candidato").isNotNull()
-    pass1 = first.filter(found).withColumn("link_pass", F.lit(1))
-    retry = rewrite_state_keys(first.filter(~found).drop("ineligible", "nr_cpf_candidato"),
-                               aliases)
-    pass2 = lookup(retry, el_keys, in_keys).withColumn("link_pass", F.lit(2))
-    linked = pass1.unionByName(pass2)
-    return assign_status(linked)
+    return assign_status(two_pass_lookup(profiles, eligible, ineligible, aliases, extra))
 
 
 def assign_status(linked: DataFrame) -> DataFrame:
-    """Statuses from the linked rows of both passes (see ``link_backlog``)."""
+    """Statuses from the linked rows of both passes (see ``link_backlog``).
+
+    ``repeat``, ``accepted`` and ``review`` depend only on the rows sharing
+    a person ID, so statuses can be recomputed for just the IDs a new batch
+    of lines touches.
+    """
     matched = linked.filter(F.col("nr_cpf_candidato").isNotNull())
     firsts = matched.groupBy("nr_cpf_candidato", "figure_id", "url") \
         .agg(F.min("row_id").alias("row_id"))
