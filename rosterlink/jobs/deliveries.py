@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from rosterlink import config
 from rosterlink.jobs import duck
 from rosterlink.jobs.profiles import CONSOLIDATE_PROFILES_SQL
+from rosterlink.operators import dedup
 from rosterlink.operators.audit import distinct_count as count_distinct_ids
 from rosterlink.operators.audit import group_counts as count_groups
 from rosterlink.operators.audit import null_audit as count_nulls
@@ -294,6 +295,18 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
     return count_nulls(Tables(spark, root).past_deliveries, AUDITED_COLUMNS, by=["delivered_on"])
 
 
+def drop_placeholder_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed rows with the placeholder URL dropped from pairs per person ID (no recount)."""
+    r = Tables(spark, root).reviews.select("review_round", "row_id", ID, "url")
+    return dedup.drop_placeholder_pairs(r, [ID], "url", config.PLACEHOLDER_URL)
+
+
+def drop_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed rows with placeholder and missing URLs dropped where an ID has several, recounted."""
+    r = Tables(spark, root).reviews.select("review_round", "row_id", ID, "url")
+    return dedup.drop_placeholders(r, [ID], "url", config.PLACEHOLDER_URL)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.
 
 _D = ", ".join(DELIVERY)
@@ -484,3 +497,13 @@ EXPORT_REVIEW_SQL = f"""WITH {duck.backlog_link_ctes()},
 r AS (SELECT k.id AS nr_cpf_candidato, k.row_id, {", ".join("l." + c for c in config.BACKLOG_COLUMNS)}
       FROM links k JOIN lines l ON l.row_id = k.row_id WHERE k.status = 'review')
 SELECT r.*, CAST(count(*) OVER (PARTITION BY nr_cpf_candidato) AS BIGINT) AS dup FROM r"""
+
+DROP_PLACEHOLDER_PAIRS_SQL = """SELECT review_round, row_id, nr_cpf_candidato, url, n FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY nr_cpf_candidato) AS BIGINT) AS n FROM reviews)
+WHERE NOT (n = 2 AND url = 'ne')"""
+
+DROP_PLACEHOLDERS_SQL = """WITH s AS (
+  SELECT *, count(*) OVER (PARTITION BY nr_cpf_candidato) AS n0 FROM reviews),
+k AS (SELECT * FROM s WHERE NOT (n0 <> 1 AND url = 'ne'))
+SELECT review_round, row_id, nr_cpf_candidato, url,
+       CAST(count(*) OVER (PARTITION BY nr_cpf_candidato) AS BIGINT) AS n FROM k"""
