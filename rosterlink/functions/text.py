@@ -22,6 +22,10 @@ WHITESPACE_CLASS = (
     r"\x{202F}\x{205F}\x{3000}"
 )
 
+# The same characters listed one by one, for literal (non-regex) functions.
+WHITESPACE_CHARS = ("\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
 # A word starts at the beginning of the text or after white space or a hyphen.
 WORD_SEPARATOR_CLASS = WHITESPACE_CLASS + "-"
 
@@ -59,6 +63,21 @@ def _decomposable_latin() -> tuple[str, str]:
 FOLD_FROM, FOLD_TO = _decomposable_latin()
 
 
+def _key_table() -> tuple[str, str]:
+    """Folding plus deletion of s and z in one translate table.
+
+    Letters to delete come last with no counterpart, which ``translate``
+    reads as deletion.
+    """
+    keep_src, keep_dst, drop = [], [], ["s", "z"]
+    for src, dst in zip(FOLD_FROM, FOLD_TO):
+        (drop.append(src) if dst in "sz" else (keep_src.append(src), keep_dst.append(dst)))
+    return "".join(keep_src) + "".join(drop), "".join(keep_dst)
+
+
+KEY_FROM, KEY_TO = _key_table()
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -83,8 +102,7 @@ def fold_ascii(c: ColumnOrName) -> Column:
 
 def trim_space(c: ColumnOrName) -> Column:
     """Remove every leading and trailing Unicode white space character."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(_col(c), f"^[{ws}]+|[{ws}]+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: ColumnOrName) -> Column:
@@ -95,10 +113,17 @@ def title_case(c: ColumnOrName) -> Column:
     not start a word. Spark's ``initcap`` only starts words after a space, so a
     space is inserted after every separator and removed again afterwards; the
     round trip leaves the original spacing unchanged.
+    Text whose only separators are spaces and hyphens, by far the most
+    common case, takes a literal path without regular expressions.
     """
+    col = _col(c)
     sep = WORD_SEPARATOR_CLASS
-    spaced = F.regexp_replace(_col(c), f"([{sep}])", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"([{sep}]) ", "$1")
+    spaced = F.regexp_replace(col, f"([{sep}])", "$1 ")
+    general = F.regexp_replace(F.initcap(spaced), f"([{sep}]) ", "$1")
+    hyphens = F.replace(F.initcap(F.replace(col, F.lit("-"), F.lit("- "))), F.lit("- "), F.lit("-"))
+    other_ws = WHITESPACE_CHARS.replace(" ", "")
+    plain = F.length(F.translate(col, other_ws, "")) == F.length(col)
+    return F.when(plain, hyphens).otherwise(general)
 
 
 def replace_chain(c: ColumnOrName, rules: Iterable[tuple[str, str]]) -> Column:
@@ -115,7 +140,8 @@ def replace_words(c: ColumnOrName, rules: Iterable[tuple[str, str]]) -> Column:
     out = _col(c)
     for old, new in rules:
         pattern = f"(?<![^{sep}]){_regex_literal(old)}(?![^{sep}])"
-        out = F.regexp_replace(out, pattern, _replacement_literal(new))
+        out = F.when(out.contains(old), F.regexp_replace(out, pattern, _replacement_literal(new))) \
+            .otherwise(out)
     return out
 
 
@@ -166,12 +192,18 @@ def match_key(c: ColumnOrName) -> Column:
     ``l`` and ``nn`` to ``n`` (left to right, without overlap), delete all
     Unicode white space. The steps are order-sensitive and the key is not
     idempotent, so it is applied exactly once to raw text.
+    Folding and the deletion of ``s`` and ``z`` run as one ``translate``
+    whose table sends letters that fold to ``s`` or ``z`` straight to
+    deletion; white space is deleted by a second ``translate``.
     """
-    out = fold_ascii(F.lower(_col(c)))
-    out = F.translate(out, "sz", "")
+    out = F.lower(_col(c))
+    for letter, plain in EXPANDED_LETTERS:
+        if letter == letter.lower():
+            out = F.replace(out, F.lit(letter), F.lit(plain))
+    out = F.translate(out, KEY_FROM, KEY_TO)
     out = F.replace(out, F.lit("ll"), F.lit("l"))
     out = F.replace(out, F.lit("nn"), F.lit("n"))
-    return F.regexp_replace(out, f"[{WHITESPACE_CLASS}]", "")
+    return F.translate(out, WHITESPACE_CHARS, "")
 
 
 # Particles that stay lower-case in a canonical state name.

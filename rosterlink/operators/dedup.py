@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.operators.joins import join, semi_join
+from rosterlink.operators.joins import join
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -36,10 +36,18 @@ def with_group_size(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataF
 
 
 def drop_ambiguous(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove every row of a repeated key, keeping none of the copies."""
+    """Remove every row of a repeated key, keeping none of the copies.
+
+    One aggregation per key counts the rows and keeps any one of them; a
+    key with a single row keeps exactly that row. Partial aggregation means
+    a hot key costs one row per partition in the shuffle.
+    """
     keys = _names(keys)
-    unique = group_sizes(df, keys, "__n").filter(F.col("__n") == 1).drop("__n")
-    return semi_join(df, unique, keys, nulls_match=True)
+    rest = [c for c in df.columns if c not in keys]
+    packed = F.any_value(F.struct(*[F.col(c) for c in rest])) if rest else F.lit(None)
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), packed.alias("__row"))
+    return groups.filter(F.col("__n") == 1).select(
+        *[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
 class DuplicateSplit(NamedTuple):

@@ -16,6 +16,8 @@ landing whole in one task.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,30 @@ def relink_with_aliases(unlinked: DataFrame, eligible: DataFrame, ineligible: Da
 STATUSES = ("accepted", "review", "repeat", "ineligible", "unmatched")
 
 
+class KeyTables(NamedTuple):
+    """Registry sides of the tolerant lookup, keyed once and reusable."""
+    eligible: DataFrame
+    ineligible: DataFrame
+    aliases: DataFrame
+
+
+def key_tables(eligible: DataFrame, ineligible: DataFrame, aliases: DataFrame) -> KeyTables:
+    return KeyTables(registry_keys(eligible), ineligible_keys(ineligible), alias_keys(aliases))
+
+
+def lookup_two_passes(keyed: DataFrame, keys: KeyTables) -> DataFrame:
+    """Both passes over profile keys against pre-keyed registry tables."""
+    first = lookup(keyed, keys.eligible, keys.ineligible)
+    found = F.col("ineligible") | F.col("nr_cpf_candidato").isNotNull()
+    pass1 = first.filter(found).withColumn("link_pass", F.lit(1))
+    unfound = first.filter(~found).drop("ineligible", "nr_cpf_candidato")
+    retry = unfound.join(keys.aliases, unfound["state_key"] == F.col("__alias_key"), "left") \
+        .withColumn("state_key", F.coalesce("__canonical_key", "state_key")) \
+        .drop("__alias_key", "__canonical_key")
+    pass2 = lookup(retry, keys.eligible, keys.ineligible).withColumn("link_pass", F.lit(2))
+    return pass1.unionByName(pass2)
+
+
 def two_pass_lookup(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,
                     aliases: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Both tolerant passes, before statuses: one row per line and eligible match.
@@ -117,14 +143,8 @@ def two_pass_lookup(profiles: DataFrame, eligible: DataFrame, ineligible: DataFr
     depends only on the line itself, so lines can be looked up in any order
     or batch.
     """
-    el_keys, in_keys = registry_keys(eligible), ineligible_keys(ineligible)
-    first = lookup(profile_keys(profiles, extra), el_keys, in_keys)
-    found = F.col("ineligible") | F.col("nr_cpf_candidato").isNotNull()
-    pass1 = first.filter(found).withColumn("link_pass", F.lit(1))
-    retry = rewrite_state_keys(first.filter(~found).drop("ineligible", "nr_cpf_candidato"),
-                               aliases)
-    pass2 = lookup(retry, el_keys, in_keys).withColumn("link_pass", F.lit(2))
-    return pass1.unionByName(pass2)
+    return lookup_two_passes(profile_keys(profiles, extra),
+                             key_tables(eligible, ineligible, aliases))
 
 
 def link_backlog(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,

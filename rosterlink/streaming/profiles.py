@@ -74,27 +74,39 @@ class LinkStatusSink:
     idempotent.
     """
 
-    def __init__(self, eligible: DataFrame, ineligible: DataFrame, aliases: DataFrame,
-                 folder: str):
-        self.eligible, self.ineligible, self.aliases = eligible, ineligible, aliases
+    def __init__(self, keys: linking.KeyTables, folder: str):
+        self.keys = keys
         self.links_path = f"{folder}/links"
         self.status_path = f"{folder}/status"
 
+    @classmethod
+    def with_static_tables(cls, spark: SparkSession, eligible: DataFrame, ineligible: DataFrame,
+                           aliases: DataFrame, folder: str) -> "LinkStatusSink":
+        """A sink whose registry keys are computed once and stored, not per batch."""
+        keys = linking.key_tables(eligible, ineligible, aliases)
+        stored = []
+        for name, df in zip(linking.KeyTables._fields, keys):
+            df.write.mode("overwrite").parquet(f"{folder}/static/{name}")
+            stored.append(spark.read.parquet(f"{folder}/static/{name}"))
+        return cls(linking.KeyTables(*stored), folder)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        found = linking.two_pass_lookup(batch, self.eligible, self.ineligible, self.aliases) \
-            .withColumn("link_pass", F.col("link_pass").cast("int"))
-        keyed.write_batch(found.select(*LINK_SCHEMA.fieldNames()), self.links_path, batch_id)
-        logged = keyed.read_log(spark, self.links_path, LINK_SCHEMA, up_to=batch_id) \
-            .drop(keyed.BATCH_COLUMN)
-        mine = keyed.read_log(spark, self.links_path, LINK_SCHEMA) \
-            .filter(F.col(keyed.BATCH_COLUMN) == F.lit(batch_id)).drop(keyed.BATCH_COLUMN)
-        touched = mine.filter(F.col("nr_cpf_candidato").isNotNull()).select("nr_cpf_candidato") \
-            .distinct()
-        affected = logged.join(touched, "nr_cpf_candidato", "left_semi") \
-            .unionByName(mine.filter(F.col("nr_cpf_candidato").isNull()))
-        statuses = linking.assign_status(affected).select(*STATUS_SCHEMA.fieldNames())
-        keyed.write_batch(statuses, self.status_path, batch_id)
+        found = linking.lookup_two_passes(linking.profile_keys(batch), self.keys) \
+            .withColumn("link_pass", F.col("link_pass").cast("int")) \
+            .select(*LINK_SCHEMA.fieldNames()).persist()
+        try:
+            keyed.write_batch(found, self.links_path, batch_id)
+            logged = keyed.read_log(spark, self.links_path, LINK_SCHEMA, up_to=batch_id) \
+                .drop(keyed.BATCH_COLUMN)
+            touched = found.filter(F.col("nr_cpf_candidato").isNotNull()) \
+                .select("nr_cpf_candidato").distinct()
+            affected = logged.join(touched, "nr_cpf_candidato", "left_semi") \
+                .unionByName(found.filter(F.col("nr_cpf_candidato").isNull()))
+            statuses = linking.assign_status(affected).select(*STATUS_SCHEMA.fieldNames())
+            keyed.write_batch(statuses, self.status_path, batch_id)
+        finally:
+            found.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The status table: the latest status of every (line, person ID)."""
