@@ -307,6 +307,13 @@ def drop_placeholders(spark: SparkSession, root: str) -> DataFrame:
     return dedup.drop_placeholders(r, [ID], "url", config.PLACEHOLDER_URL)
 
 
+def delivery_diff(spark: SparkSession, root: str, before: str = FIRST_DELIVERY,
+                  after: str = SECOND_DELIVERY) -> DataFrame:
+    """Person IDs added, removed or changed between two delivery dates."""
+    past = Tables(spark, root).past_deliveries
+    return plans.delivery_diff(plans.deliveries_of(past, before), plans.deliveries_of(past, after))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.
 
 _D = ", ".join(DELIVERY)
@@ -507,3 +514,19 @@ DROP_PLACEHOLDERS_SQL = """WITH s AS (
 k AS (SELECT * FROM s WHERE NOT (n0 <> 1 AND url = 'ne'))
 SELECT review_round, row_id, nr_cpf_candidato, url,
        CAST(count(*) OVER (PARTITION BY nr_cpf_candidato) AS BIGINT) AS n FROM k"""
+
+_ROW_TEXT = " || chr(31) || ".join(
+    f"coalesce(CAST({c} AS VARCHAR), '') || CASE WHEN {c} IS NULL THEN 'N' ELSE 'V' END"
+    for c in DELIVERY)
+
+DELIVERY_DIFF_SQL = f"""WITH s AS (
+  SELECT nr_cpf_candidato, delivered_on = DATE '{FIRST_DELIVERY}' AS b, {_ROW_TEXT} AS t
+  FROM past_deliveries WHERE delivered_on IN (DATE '{FIRST_DELIVERY}', DATE '{SECOND_DELIVERY}')),
+g AS (
+  SELECT nr_cpf_candidato, count(*) FILTER (WHERE b) AS nb, count(*) FILTER (WHERE NOT b) AS na,
+         list(t ORDER BY t) FILTER (WHERE b) AS lb, list(t ORDER BY t) FILTER (WHERE NOT b) AS la
+  FROM s GROUP BY nr_cpf_candidato),
+c AS (SELECT *, CASE WHEN nb = 0 THEN 'added' WHEN na = 0 THEN 'removed'
+                     WHEN nb <> na OR lb <> la THEN 'changed' END AS change FROM g)
+SELECT nr_cpf_candidato, change, CAST(nb AS BIGINT) AS rows_before, CAST(na AS BIGINT) AS rows_after
+FROM c WHERE change IS NOT NULL"""

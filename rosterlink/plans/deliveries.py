@@ -342,3 +342,35 @@ def conflicting_ids(target: DataFrame, source: DataFrame) -> DataFrame:
     both = t.select(ID).distinct().join(s.select(ID).distinct(), ID, "left_semi")
     differ = t.exceptAll(s).select(ID).unionByName(s.exceptAll(t).select(ID)).distinct()
     return both.join(differ, ID, "left_semi")
+
+
+def row_fingerprint(cols: Sequence[str]) -> Column:
+    """A 64-bit hash of a row; NULL flags keep (x, NULL) apart from (NULL, x)."""
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols],
+                      *[F.col(c).isNull() for c in cols])
+
+
+def delivery_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Person IDs added, removed or whose rows changed from one delivery to the next.
+
+    Each side is reduced per ID to its row count and an order-insensitive
+    fingerprint (the sum of row hashes), in one aggregation over both sides,
+    so an ID with very many rows is pre-aggregated rather than collected.
+    NULL IDs form one group.
+    """
+    cols = [c for c in DELIVERY]
+    marked = before.select(ID, F.lit(1).alias("__b"), row_fingerprint(cols).alias("__h")) \
+        .unionByName(after.select(ID, F.lit(0).alias("__b"), row_fingerprint(cols).alias("__h")))
+    h = F.col("__h").cast("decimal(38,0)")
+    per_id = marked.groupBy(ID).agg(
+        F.sum("__b").alias("rows_before"), F.sum(1 - F.col("__b")).alias("rows_after"),
+        F.sum(F.when(F.col("__b") == 1, h)).alias("__hb"),
+        F.sum(F.when(F.col("__b") == 0, h)).alias("__ha"))
+    change = (F.when(F.col("rows_before") == 0, F.lit("added"))
+              .when(F.col("rows_after") == 0, F.lit("removed"))
+              .when((F.col("rows_before") != F.col("rows_after")) |
+                    (F.col("__hb") != F.col("__ha")), F.lit("changed")))
+    return per_id.select(ID, change.alias("change"),
+                         F.col("rows_before").cast("bigint").alias("rows_before"),
+                         F.col("rows_after").cast("bigint").alias("rows_after")) \
+        .filter(F.col("change").isNotNull())
