@@ -34,6 +34,7 @@ from rosterlink.sources.tables import TABLES, Tables
 
 ID = config.PERSON_ID
 DELIVERY = list(config.DELIVERY_COLUMNS)
+LINE_COLUMNS = ("row_id", *config.CONTRACT_COLUMNS)
 FIRST_SNAPSHOT = "2030-09-01"
 FIRST_DELIVERY = "2030-09-04"
 SECOND_SNAPSHOT = "2030-09-10"
@@ -69,12 +70,14 @@ def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHO
     t = Tables(spark, root)
     out = run_folder(spark, "first_delivery")
     reg = prepared(t, snapshot)
-    result = plans.link_exact(consolidated(t), reg)
+    snapshots.snapshot(reg, f"{out}/registry")
+    reg = snapshots.load_snapshot(spark, f"{out}/registry")
+    snapshots.snapshot(plans.exact_links(consolidated(t), reg), f"{out}/links")
+    result = plans.deliver_exact(snapshots.load_snapshot(spark, f"{out}/links"), reg)
     table_path = f"{out}/delivery"
     snapshots.snapshot(result.delivery, table_path)
     delivery = snapshots.load_snapshot(spark, table_path)
-    plans.assert_publishable(plans.delivery_checks(
-        delivery.withColumn("delivered_on", F.lit(None).cast("date")), reg.select(ID)))
+    plans.assert_publishable(delivery)
     delimited.write_delimited(delivery, f"{out}/delivery_csv")
     jsonl.write_json(delivery, f"{out}/delivery_json")
     diff = jsonl.verify_json_export(spark, delivery, f"{out}/delivery_json")
@@ -88,21 +91,39 @@ def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHO
     return delivery
 
 
-def revalidate_delivery(spark: SparkSession, root: str,
-                        snapshot: str = SECOND_SNAPSHOT) -> DataFrame:
-    """The first delivery plus accepted reviews, each flagged against the registry."""
-    t = Tables(spark, root)
+def revalidated(t: Tables, snapshot: str = SECOND_SNAPSHOT) -> DataFrame:
     previous = plans.deliveries_of(t.past_deliveries, FIRST_DELIVERY)
     return plans.revalidate_delivery(previous, plans.accepted_reviews(t.reviews),
                                      prepared(t, snapshot))
 
 
+def revalidate_delivery(spark: SparkSession, root: str,
+                        snapshot: str = SECOND_SNAPSHOT) -> DataFrame:
+    """The first delivery plus accepted reviews, each flagged against the registry.
+
+    Writes the flagged rows, the counts per flag value (NULL included) and
+    the approved rows as the new delivery table; returns the flagged rows.
+    """
+    out = run_folder(spark, "revalidate_delivery")
+    snapshots.snapshot(revalidated(Tables(spark, root), snapshot), f"{out}/revalidated")
+    flagged = snapshots.load_snapshot(spark, f"{out}/revalidated")
+    snapshots.snapshot(plans.flag_counts(flagged), f"{out}/flag_counts")
+    approved = flagged.filter(F.col("tse_deferido") == F.lit(config.IN_REGISTRY)).select(*DELIVERY)
+    snapshots.snapshot(approved, f"{out}/approved")
+    return flagged
+
+
 def build_backlog(spark: SparkSession, root: str,
                   delivered_on: str = SECOND_DELIVERY) -> DataFrame:
-    """Undelivered profiles plus pending reviews, deduplicated, placeholders thinned."""
+    """Undelivered profiles plus pending reviews, deduplicated, placeholders thinned.
+
+    The backlog is stored as a snapshot for the next run and read back.
+    """
     t = Tables(spark, root)
     delivered = plans.deliveries_of(t.past_deliveries, delivered_on)
-    return plans.build_backlog(consolidated(t), delivered, t.reviews)
+    path = f"{run_folder(spark, 'build_backlog')}/backlog"
+    snapshots.snapshot(plans.build_backlog(consolidated(t), delivered, t.reviews), path)
+    return snapshots.load_snapshot(spark, path)
 
 
 def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_SNAPSHOT,
@@ -114,7 +135,7 @@ def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_
     """
     t = Tables(spark, root)
     out = run_folder(spark, "corrections_delivery")
-    flagged = revalidate_delivery(spark, root, snapshot)
+    flagged = revalidated(t, snapshot)
     flagged_path = f"{out}/revalidated"
     snapshots.snapshot(flagged, flagged_path)
     flagged = snapshots.load_snapshot(spark, flagged_path)
@@ -131,17 +152,28 @@ def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_
 
 
 def recover_leftovers(spark: SparkSession, root: str) -> DataFrame:
-    """Undelivered and repeated profiles relinked to the registry entries still missing."""
+    """Undelivered and repeated profiles relinked to the registry entries still missing.
+
+    Writes the result, the matched rows of IDs with several rows as a review
+    file, and the number of leftovers removed as already corrected.
+    """
     t = Tables(spark, root)
+    out = run_folder(spark, "recover_leftovers")
     links = plans.exact_links(consolidated(t), prepared(t, FIRST_SNAPSHOT))
     delivered = plans.deliveries_of(t.past_deliveries, FIRST_DELIVERY)
     corrections = t.reviews.filter(F.col("review_round") == F.lit("corrections"))
     remaining = prepared(t, SECOND_SNAPSHOT).join(delivered.select(ID), ID, "left_anti")
-    return plans.recover_leftovers(links, delivered, corrections, remaining).rows
+    result = plans.recover_leftovers(links, delivered, corrections, remaining)
+    snapshots.snapshot(result.rows, f"{out}/leftovers")
+    rows = snapshots.load_snapshot(spark, f"{out}/leftovers")
+    review.export_review(rows.filter((F.col("side") == "matched") & (F.col("n") > 1)),
+                         f"{out}/review", [ID], ["source_table", "row_id"])
+    snapshots.snapshot(result.removed_as_corrected, f"{out}/removed_as_corrected")
+    return rows
 
 
 def _new_links(t: Tables, eligible, ineligible) -> DataFrame:
-    lines = profile_lines(t.profiles)
+    lines = profile_lines(t.profiles, LINE_COLUMNS)
     links = linking.link_backlog(lines, eligible, ineligible, t.name_aliases)
     accepted = links.filter(F.col("status") == "accepted").select("row_id", ID)
     linked = lines.join(accepted, "row_id").select(*DELIVERY)
@@ -149,14 +181,22 @@ def _new_links(t: Tables, eligible, ineligible) -> DataFrame:
 
 
 def merge_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Earlier rows still in the registry plus accepted new links with party names."""
+    """Earlier rows still in the registry plus accepted new links with party names.
+
+    Writes the merged delivery as a table and the kept, lapsed, missing and
+    dropped counts beside it; returns the table read back.
+    """
     t = Tables(spark, root)
+    out = run_folder(spark, "merge_delivery")
     reg = t.registry
     date = resolve_snapshot(reg, None)
     eligible = prepare(reg, date).table
     new = _new_links(t, eligible, ineligible_registry(reg, date))
     previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
-    return plans.merge_delivery(previous, eligible, new, t.parties).delivery
+    merged = plans.merge_delivery(previous, eligible, new, t.parties)
+    snapshots.snapshot(merged.delivery, f"{out}/delivery")
+    snapshots.snapshot(merged.report, f"{out}/merge_report")
+    return snapshots.load_snapshot(spark, f"{out}/delivery")
 
 
 def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +213,7 @@ def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
     date = resolve_snapshot(reg, None)
     eligible = prepare(reg, date).table
     ineligible = ineligible_registry(reg, date)
-    lines = profile_lines(t.profiles)
+    lines = profile_lines(t.profiles, LINE_COLUMNS)
     links_path = f"{out}/links"
     snapshots.snapshot(linking.link_backlog(lines, eligible, ineligible, t.name_aliases),
                        links_path)
@@ -217,7 +257,7 @@ def export_review(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "export_review")
     eligible, ineligible = prepared(t), ineligible_registry(t.registry,
                                                             resolve_snapshot(t.registry, None))
-    lines = profile_lines(t.profiles)
+    lines = profile_lines(t.profiles, LINE_COLUMNS)
     links = linking.link_backlog(lines, eligible, ineligible, t.name_aliases)
     review.export_review(review_rows(links, lines), f"{out}/review", [ID], ["row_id"])
     return delimited.read_delimited(spark, f"{out}/review", schema=REVIEW_EXPORT_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.text import fold_ascii, match_key
 from rosterlink.jobs import duck
 from rosterlink.plans import linking
-from rosterlink.plans.profiles import profile_lines
+from rosterlink.plans.profiles import LINK_COLUMNS, profile_lines
 from rosterlink.plans.registry import ineligible_registry, prepare_registry, resolve_snapshot
 from rosterlink.sources.tables import Tables
 
@@ -27,7 +27,7 @@ def registries(t: Tables, snapshot=None) -> tuple[DataFrame, DataFrame]:
 def backlog_links(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
     t = Tables(spark, root)
     eligible, ineligible = registries(t)
-    return linking.link_backlog(profile_lines(t.profiles), eligible, ineligible,
+    return linking.link_backlog(profile_lines(t.profiles, LINK_COLUMNS), eligible, ineligible,
                                 t.name_aliases, extra)
 
 
@@ -45,7 +45,7 @@ def link_normalized(spark: SparkSession, root: str) -> DataFrame:
     """One tolerant pass without aliases; lines found among the ineligible dropped."""
     t = Tables(spark, root)
     eligible, ineligible = registries(t)
-    return linking.link_normalized(profile_lines(t.profiles), eligible, ineligible) \
+    return linking.link_normalized(profile_lines(t.profiles, LINK_COLUMNS), eligible, ineligible) \
         .select("row_id", "nr_cpf_candidato")
 
 
@@ -53,7 +53,7 @@ def relink_with_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Second tolerant pass for lines the first pass left without an ID."""
     t = Tables(spark, root)
     eligible, ineligible = registries(t)
-    first = linking.link_normalized(profile_lines(t.profiles), eligible, ineligible)
+    first = linking.link_normalized(profile_lines(t.profiles, LINK_COLUMNS), eligible, ineligible)
     unlinked = first.filter(F.col("nr_cpf_candidato").isNull())
     return linking.relink_with_aliases(unlinked, eligible, ineligible, t.name_aliases) \
         .select("row_id", "nr_cpf_candidato")
@@ -63,7 +63,7 @@ def unmatched_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines no registry matched, one per name key, state key, number and URL."""
     t = Tables(spark, root)
     eligible, ineligible = registries(t)
-    lines = profile_lines(t.profiles)
+    lines = profile_lines(t.profiles, LINK_COLUMNS)
     links = linking.link_backlog(lines, eligible, ineligible, t.name_aliases)
     return linking.unmatched_report(links, lines)
 
@@ -72,7 +72,7 @@ def similar_name_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Eligible entries within two edits of an unmatched line's name key."""
     t = Tables(spark, root)
     eligible, ineligible = registries(t)
-    lines = profile_lines(t.profiles)
+    lines = profile_lines(t.profiles, LINK_COLUMNS)
     links = linking.link_backlog(lines, eligible, ineligible, t.name_aliases)
     return linking.similar_names(linking.unmatched_report(links, lines), eligible)
 

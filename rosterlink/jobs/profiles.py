@@ -33,7 +33,8 @@ def ingest_extra_batch(spark: SparkSession, root: str) -> DataFrame:
 def repair_state(spark: SparkSession, root: str) -> DataFrame:
     """Profile states overwritten where the division ID names another state."""
     t = Tables(spark, root)
-    return plans.repair_state(plans.profile_lines(t.profiles), t.divisions) \
+    return plans.repair_state(plans.profile_lines(t.profiles, ["district_id", "ocd_id"]),
+                              t.divisions) \
         .select("row_id", "original_district_id", "district_id", "repaired")
 
 
@@ -170,7 +171,8 @@ def override_figure_ids(spark: SparkSession, root: str, rules=EXAMPLE_OVERRIDES)
 def profile_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of lines sharing a real URL or a tolerant name, number and state."""
     from rosterlink.plans.clusters import identity_clusters
-    return identity_clusters(plans.profile_lines(Tables(spark, root).profiles))
+    return identity_clusters(plans.profile_lines(Tables(spark, root).profiles,
+                                                               plans.LINK_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.

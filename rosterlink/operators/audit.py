@@ -2,7 +2,7 @@
 
 Audits return small DataFrames computed in one aggregation pass, so they can
 be written next to a delivery or shown, and never pull data rows to the
-driver.
+Spark driver.
 """
 
 from __future__ import annotations

@@ -7,8 +7,10 @@ propagate as minimum line IDs: each round takes, per group, the smallest
 label among its lines, then, per line, the smallest label among its groups.
 Both steps are aggregations, pre-combined on the map side, so a huge group
 (say a URL shared by millions of lines) is never gathered into one task.
-Rounds repeat until no label changes; labels are checkpointed into the
-session's checkpoint folder every round to cut the lineage.
+After each round every line also adopts the label of the line its label
+names (pointer jumping), which halves chain lengths, so long chains need
+few rounds. Rounds repeat until no label changes; labels are checkpointed
+into the session's checkpoint folder every round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -54,11 +56,14 @@ def identity_clusters(lines: DataFrame) -> DataFrame:
             .groupBy("group").agg(F.min("label").alias("glabel"))
         best = member.join(group_label, "group") \
             .groupBy("row_id").agg(F.min("glabel").alias("best"))
-        updated = labels.join(best, "row_id", "left").select(
-            "row_id", F.least("label", F.coalesce("best", "label")).alias("label"),
-            (F.coalesce("best", "label") < F.col("label")).alias("__changed")).checkpoint()
-        changed = updated.filter("__changed").limit(1).count()
-        labels = updated.drop("__changed")
+        spread = labels.join(best, "row_id", "left").select(
+            "row_id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("best", "label")).alias("label"))
+        target = spread.select(F.col("row_id").alias("__t"), F.col("label").alias("__tl"))
+        jumped = spread.join(target, spread["label"] == target["__t"], "inner").select(
+            "row_id", "old", F.least("label", "__tl").alias("label")).checkpoint()
+        changed = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

@@ -99,7 +99,12 @@ def link_exact(consolidated: DataFrame, prepared: DataFrame,
     The report counts distinct IDs among links of repeated profiles and
     prepared IDs with no link from any profile.
     """
-    all_links = exact_links(consolidated, prepared)
+    return deliver_exact(exact_links(consolidated, prepared), prepared, overrides)
+
+
+def deliver_exact(all_links: DataFrame, prepared: DataFrame,
+                  overrides: Sequence[tuple[str, str]] = ()) -> ExactDelivery:
+    """``link_exact`` from already computed exact links of every consolidated profile."""
     links = all_links.filter(~F.col("repeated"))
     always = None
     if overrides:
@@ -272,7 +277,6 @@ def review_decisions(reviews: DataFrame, review_round: str | None = None) -> Dat
 
 
 ELEVEN_DIGITS = "^[0-9]{11}$"
-BLOCKING_PROBLEMS = ("null_id", "repeated_id")
 
 
 def delivery_checks(deliveries: DataFrame, registry_ids: DataFrame) -> DataFrame:
@@ -304,10 +308,15 @@ class PublicationBlocked(RuntimeError):
     """A delivery holds rows with a NULL or repeated person ID."""
 
 
-def assert_publishable(checks: DataFrame) -> None:
-    """Raise when the checks hold a blocking problem (one tiny aggregate)."""
-    blocking = checks.filter(F.col("problem").isin(*BLOCKING_PROBLEMS)).limit(1).count()
-    if blocking:
+def blocking_rows(delivery: DataFrame) -> DataFrame:
+    """Person IDs that block publication: NULL, or occurring more than once."""
+    return delivery.groupBy(ID).agg(F.count(F.lit(1)).alias("copies")) \
+        .filter(F.col(ID).isNull() | (F.col("copies") > 1))
+
+
+def assert_publishable(delivery: DataFrame) -> None:
+    """Raise when a delivery holds a NULL or repeated person ID (one aggregation)."""
+    if blocking_rows(delivery).limit(1).count():
         raise PublicationBlocked("delivery has NULL or repeated person IDs")
 
 

@@ -18,13 +18,25 @@ from rosterlink.operators.schema import conform, harmonize_columns
 PROFILE_IDENTITY = ("figure_name", "figure_id", "office_title", "district_id")
 
 
-def profile_lines(profiles: DataFrame) -> DataFrame:
+# Profile columns the linking steps read.
+LINK_COLUMNS = ("row_id", "figure_name", "figure_id", "district_id", "url")
+
+
+def profile_lines(profiles: DataFrame, cols=None) -> DataFrame:
     """One row per collected line: a line loaded twice (same ``row_id``) counts once.
 
-    Reloaded copies are identical, so keeping any copy per ``row_id`` is exact;
-    the aggregation is pre-combined on the map side.
+    Reloaded copies are identical in every column, so distinct rows over the
+    needed columns (``row_id`` included) are exactly the lines. Unlike
+    keeping the first row per ``row_id``, which needs a sort-based
+    aggregate, a distinct is a hash aggregate without buffers, pre-combined
+    on the map side.
     """
-    return profiles.dropDuplicates(["row_id"])
+    if cols is None:
+        return profiles.distinct()
+    cols = list(cols)
+    if "row_id" not in cols:
+        cols.insert(0, "row_id")
+    return profiles.select(*cols).distinct()
 
 
 def division_lookup(divisions: DataFrame) -> DataFrame:
