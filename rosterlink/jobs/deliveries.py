@@ -190,13 +190,16 @@ def merge_delivery(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "merge_delivery")
     reg = t.registry
     date = resolve_snapshot(reg, None)
-    eligible = prepare(reg, date).table
-    new = _new_links(t, eligible, ineligible_registry(reg, date))
+    snapshots.snapshot(prepare(reg, date).table, f"{out}/registry")
+    eligible = snapshots.load_snapshot(spark, f"{out}/registry")
+    snapshots.snapshot(_new_links(t, eligible, ineligible_registry(reg, date)), f"{out}/new_rows")
+    new = snapshots.load_snapshot(spark, f"{out}/new_rows")
     previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
     merged = plans.merge_delivery(previous, eligible, new, t.parties)
     snapshots.snapshot(merged.delivery, f"{out}/delivery")
-    snapshots.snapshot(merged.report, f"{out}/merge_report")
-    return snapshots.load_snapshot(spark, f"{out}/delivery")
+    delivery = snapshots.load_snapshot(spark, f"{out}/delivery")
+    snapshots.snapshot(plans.merge_report(previous, eligible, new, delivery), f"{out}/merge_report")
+    return delivery
 
 
 def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +233,8 @@ def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
     snapshots.snapshot(merged.delivery, f"{out}/delivery")
     delivery = snapshots.load_snapshot(spark, f"{out}/delivery")
     delimited.write_delimited(delivery, f"{out}/delivery_csv")
-    snapshots.snapshot(merged.report, f"{out}/merge_report")
+    snapshots.snapshot(plans.merge_report(previous, eligible, new, delivery),
+                       f"{out}/merge_report")
     snapshots.snapshot(plans.registry_gaps(eligible, delivery, t.name_aliases),
                        f"{out}/registry_gaps")
     snapshots.snapshot(linking.unmatched_report(links, lines), f"{out}/unmatched_report")

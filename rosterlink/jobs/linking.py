@@ -14,6 +14,7 @@ from rosterlink.jobs import duck
 from rosterlink.plans import linking
 from rosterlink.plans.profiles import LINK_COLUMNS, profile_lines
 from rosterlink.plans.registry import ineligible_registry, prepare_registry, resolve_snapshot
+from rosterlink.session import run_folder
 from rosterlink.sources.tables import Tables
 
 
@@ -42,11 +43,16 @@ def link_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_normalized(spark: SparkSession, root: str) -> DataFrame:
-    """One tolerant pass without aliases; lines found among the ineligible dropped."""
+    """One tolerant pass without aliases; lines found among the ineligible dropped.
+
+    The number of dropped lines is written beside the run's other outputs.
+    """
     t = Tables(spark, root)
     eligible, ineligible = registries(t)
-    return linking.link_normalized(profile_lines(t.profiles, LINK_COLUMNS), eligible, ineligible) \
-        .select("row_id", "nr_cpf_candidato")
+    lines = profile_lines(t.profiles, LINK_COLUMNS)
+    report = linking.dropped_as_ineligible(lines, eligible, ineligible)
+    report.write.mode("overwrite").parquet(f"{run_folder(spark, 'link_normalized')}/dropped")
+    return linking.link_normalized(lines, eligible, ineligible).select("row_id", "nr_cpf_candidato")
 
 
 def relink_with_aliases(spark: SparkSession, root: str) -> DataFrame:

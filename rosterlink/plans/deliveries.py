@@ -234,17 +234,25 @@ def merge_delivery(previous: DataFrame, prepared: DataFrame, new: DataFrame,
     kept_ids = kept.select(ID).distinct()
     added = enriched.join(kept_ids, ID, "left_anti")
     merged = union_by_name(kept, added)
-    report = _merge_report(previous, kept, enriched, added, merged, ids)
-    return Merged(merged, report)
+    return Merged(merged, merge_report(previous, prepared, new, merged))
 
 
-def _merge_report(previous, kept, enriched, added, merged, registry_ids) -> DataFrame:
+def merge_report(previous: DataFrame, prepared: DataFrame, new: DataFrame,
+                 merged: DataFrame) -> DataFrame:
+    """Kept rows, lapsed IDs, registry IDs still missing, and new rows dropped as delivered.
+
+    Computed from the merge's inputs and its (stored) result, so the merge
+    itself is not recomputed for each figure.
+    """
+    ids = prepared.select(ID).distinct()
+
     def metric(name, df):
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
-    prev_ids = previous.select(ID).distinct()
-    lapsed = prev_ids.join(registry_ids, ID, "left_anti")
-    missing = registry_ids.join(merged.select(ID).distinct(), ID, "left_anti")
-    dropped = enriched.join(added.select(ID).distinct(), ID, "left_anti")
+    kept = merged.filter(F.col("origin") == "previous")
+    kept_ids = kept.select(ID).distinct()
+    lapsed = previous.select(ID).distinct().join(ids, ID, "left_anti")
+    missing = ids.join(merged.select(ID).distinct(), ID, "left_anti")
+    dropped = new.join(kept_ids, ID, "left_semi")
     return metric("kept_rows", kept).unionByName(metric("lapsed_ids", lapsed)) \
         .unionByName(metric("missing_registry_ids", missing)) \
         .unionByName(metric("new_rows_already_delivered", dropped))

@@ -83,17 +83,30 @@ def lookup(keyed: DataFrame, eligible_keys: DataFrame, inel_keys: DataFrame) ->
         .drop(*[f"__e_{k}" for k in KEYS], "__e_id")
 
 
+def one_pass(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,
+             extra: tuple[str, ...] = ()) -> DataFrame:
+    """One pass of tolerant lookup, every line kept with its ``ineligible`` flag."""
+    return lookup(profile_keys(profiles, extra), registry_keys(eligible),
+                  ineligible_keys(ineligible))
+
+
 def link_normalized(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,
                     extra: tuple[str, ...] = ()) -> DataFrame:
     """One pass of tolerant lookup, rows found among the ineligible dropped.
 
     Returns ``row_id, nr_cpf_candidato`` plus the keys and ``extra`` columns.
     """
-    found = lookup(profile_keys(profiles, extra), registry_keys(eligible),
-                   ineligible_keys(ineligible))
+    found = one_pass(profiles, eligible, ineligible, extra)
     return found.filter(~F.col("ineligible")).drop("ineligible")
 
 
+def dropped_as_ineligible(profiles: DataFrame, eligible: DataFrame,
+                          ineligible: DataFrame) -> DataFrame:
+    """How many lines one pass drops because the ineligible registry holds them."""
+    found = one_pass(profiles, eligible, ineligible)
+    return found.agg(F.count_if("ineligible").cast("bigint").alias("dropped_as_ineligible"))
+
+
 def relink_with_aliases(unlinked: DataFrame, eligible: DataFrame, ineligible: DataFrame,
                         aliases: DataFrame) -> DataFrame:
     """Retry rows still without an ID after rewriting their state keys through aliases.

@@ -47,9 +47,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app: str = "rosterlink") -> SparkSession:
-    """A local session configured for these jobs (adaptive execution on)."""
+                  app: str = "rosterlink", memory: str = "16g") -> SparkSession:
+    """A local session configured for these jobs (adaptive execution on).
+
+    In local mode every task runs in the driver's JVM, so ``memory`` sizes
+    the heap for all of them.
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+               .config("spark.driver.memory", memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))

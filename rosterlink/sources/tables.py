@@ -1,13 +1,16 @@
 """Reading the project's Parquet tables from a data folder.
 
-Each table is one Parquet dataset ``<root>/<name>.parquet``. Reads are lazy;
-Catalyst prunes columns and pushes filters into the scan.
+Each table is one Parquet dataset ``<root>/<name>.parquet``, read with its
+declared schema. Reads are lazy; Catalyst prunes columns and pushes filters
+into the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlink.sources.schemas import BY_TABLE
+
 TABLES = ("divisions", "parties", "name_aliases", "registry", "profiles", "legacy_profiles",
           "extra_profiles", "reviews", "past_deliveries")
 
@@ -17,7 +20,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """Read a table with its declared schema (no inference); unknown tables as stored."""
+    schema = BY_TABLE.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 class Tables:

@@ -19,15 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink.plans import linking
-from rosterlink.sources import keyed
-
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("row_id", T.LongType()), T.StructField("source", T.StringType()),
-    T.StructField("batch_date", T.DateType()), T.StructField("received_at", T.TimestampNTZType()),
-    *[T.StructField(c, T.StringType()) for c in (
-        "district_id", "ocd_id", "district_type", "office_title", "figure_name", "nome_urna",
-        "figure_id", "party_id", "url", "district_name", "party")],
-])
+from rosterlink.sources import keyed, schemas
+
+PROFILE_SCHEMA = schemas.PROFILES
 
 
 def profile_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:

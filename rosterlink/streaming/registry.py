@@ -16,15 +16,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink.functions.text import trim_space
-from rosterlink.sources import keyed
+from rosterlink.sources import keyed, schemas
 
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("SQ_CANDIDATO", T.LongType()), T.StructField("DT_SNAPSHOT", T.DateType()),
-    T.StructField("ANO_ELEICAO", T.IntegerType()),
-    *[T.StructField(c, T.StringType()) for c in (
-        "NR_CPF_CANDIDATO", "NR_CANDIDATO", "NM_CANDIDATO", "NM_URNA_CANDIDATO", "SG_UF", "NM_UE",
-        "DS_CARGO", "SG_PARTIDO", "NM_PARTIDO", "DS_SITUACAO_CANDIDATURA")],
-])
+REGISTRY_SCHEMA = schemas.REGISTRY
 
 STATE_SCHEMA = T.StructType([
     T.StructField("SQ_CANDIDATO", T.LongType()), T.StructField("nr_cpf_candidato", T.StringType()),

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("rosterlink-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
