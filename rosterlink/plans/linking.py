@@ -71,16 +71,23 @@ def lookup(keyed: DataFrame, eligible_keys: DataFrame, inel_keys: DataFrame) ->
     one row with a NULL ID; other rows appear once per eligible match, or
     once with a NULL ID.
     """
-    flagged = keyed.join(inel_keys, list(KEYS), "left") \
+    complete = F.col("name_key").isNotNull() & F.col("figure_id").isNotNull() & \
+        F.col("state_key").isNotNull()
+    # Lines with a NULL key part can match nothing; they skip both joins and
+    # their shuffles instead of crowding the NULL-key partitions.
+    incomplete = keyed.filter(~complete).withColumns({
+        "ineligible": F.lit(False), "nr_cpf_candidato": F.lit(None).cast("string")})
+    flagged = keyed.filter(complete).join(inel_keys, list(KEYS), "left") \
         .withColumn("ineligible", F.coalesce("__ineligible", F.lit(False))).drop("__ineligible")
     e = eligible_keys.select(*[F.col(k).alias(f"__e_{k}") for k in KEYS],
                              F.col("nr_cpf_candidato").alias("__e_id"))
     cond = (flagged["name_key"] == e["__e_name_key"]) & \
         (flagged["figure_id"] == e["__e_figure_id"]) & \
         (flagged["state_key"] == e["__e_state_key"]) & ~flagged["ineligible"]
-    return flagged.join(e, cond, "left") \
+    matched = flagged.join(e, cond, "left") \
         .withColumn("nr_cpf_candidato", F.col("__e_id")) \
         .drop(*[f"__e_{k}" for k in KEYS], "__e_id")
+    return matched.unionByName(incomplete.select(*matched.columns))
 
 
 def one_pass(profiles: DataFrame, eligible: DataFrame, ineligible: DataFrame,

@@ -86,7 +86,8 @@ class LinkStatusSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        found = linking.lookup_two_passes(linking.profile_keys(batch), self.keys) \
+        keyed_lines = linking.profile_keys(batch).persist()
+        found = linking.lookup_two_passes(keyed_lines, self.keys) \
             .withColumn("link_pass", F.col("link_pass").cast("int")) \
             .select(*LINK_SCHEMA.fieldNames()).persist()
         try:
@@ -101,6 +102,7 @@ class LinkStatusSink:
             keyed.write_batch(statuses, self.status_path, batch_id)
         finally:
             found.unpersist()
+            keyed_lines.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The status table: the latest status of every (line, person ID)."""
