@@ -4,9 +4,11 @@ import pytest
 
 from rosterlink.jobs import deliveries, linking, profiles, registry
 
-JOBS = [linking.link_backlog, deliveries.link_exact, deliveries.merge_delivery,
-        deliveries.build_backlog, profiles.flag_duplicates, deliveries.delivery_checks,
-        deliveries.recover_leftovers, registry.registry_snapshot_changes]
+JOBS = [linking.link_backlog, linking.unmatched_report, linking.similar_name_candidates,
+        deliveries.link_exact, deliveries.delivery_checks, deliveries.registry_gaps,
+        deliveries.coverage_by_state, deliveries.delivery_diff, profiles.consolidate_profiles,
+        profiles.flag_duplicates, profiles.keep_first, profiles.with_group_size,
+        registry.registry_snapshot_changes, registry.prepare_registry]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
 
