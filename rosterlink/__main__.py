@@ -1,7 +1,7 @@
 """Run one job over a data folder: ``python -m rosterlink JOB DATA_FOLDER [--show N] [--out PATH]``.
 
 Jobs are the functions of ``rosterlink.jobs`` that take a session and the
-folder holding the tables. ``--out`` writes the job's result as Parquet;
+folder holding the tables. ``--out`` writes the job's result as Parquet to a new path;
 ``--show`` prints its first rows.
 """
 
@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     spark = local_session(args.cores)
     result = jobs[args.job](spark, args.data_folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
 

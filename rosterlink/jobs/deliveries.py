@@ -70,24 +70,24 @@ def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHO
     t = Tables(spark, root)
     out = run_folder(spark, "first_delivery")
     reg = prepared(t, snapshot)
-    snapshots.snapshot(reg, f"{out}/registry")
-    reg = snapshots.load_snapshot(spark, f"{out}/registry")
-    snapshots.snapshot(plans.exact_links(consolidated(t), reg), f"{out}/links")
-    result = plans.deliver_exact(snapshots.load_snapshot(spark, f"{out}/links"), reg)
+    snapshots.write_new(reg, f"{out}/registry")
+    reg = snapshots.read_stored(spark, f"{out}/registry")
+    snapshots.write_new(plans.exact_links(consolidated(t), reg), f"{out}/links")
+    result = plans.deliver_exact(snapshots.read_stored(spark, f"{out}/links"), reg)
     table_path = f"{out}/delivery"
-    snapshots.snapshot(result.delivery, table_path)
-    delivery = snapshots.load_snapshot(spark, table_path)
+    snapshots.write_new(result.delivery, table_path)
+    delivery = snapshots.read_stored(spark, table_path)
     plans.assert_publishable(delivery)
     delimited.write_delimited(delivery, f"{out}/delivery_csv")
     jsonl.write_json(delivery, f"{out}/delivery_json")
     diff = jsonl.verify_json_export(spark, delivery, f"{out}/delivery_json")
-    snapshots.snapshot(diff, f"{out}/json_differences")
-    snapshots.snapshot(count_nulls(delivery, AUDITED_COLUMNS), f"{out}/null_audit")
+    snapshots.write_new(diff, f"{out}/json_differences")
+    snapshots.write_new(count_nulls(delivery, AUDITED_COLUMNS), f"{out}/null_audit")
     per_office = add_totals(count_groups(delivery, ["office_title"], ID), "office_title")
-    snapshots.snapshot(per_office, f"{out}/office_counts")
+    snapshots.write_new(per_office, f"{out}/office_counts")
     missing = reg.join(delivery.select(ID), ID, "left_anti")
-    snapshots.snapshot(missing, f"{out}/registry_without_profile")
-    snapshots.snapshot(result.report, f"{out}/link_report")
+    snapshots.write_new(missing, f"{out}/registry_without_profile")
+    snapshots.write_new(result.report, f"{out}/link_report")
     return delivery
 
 
@@ -105,11 +105,11 @@ def revalidate_delivery(spark: SparkSession, root: str,
     the approved rows as the new delivery table; returns the flagged rows.
     """
     out = run_folder(spark, "revalidate_delivery")
-    snapshots.snapshot(revalidated(Tables(spark, root), snapshot), f"{out}/revalidated")
-    flagged = snapshots.load_snapshot(spark, f"{out}/revalidated")
-    snapshots.snapshot(plans.flag_counts(flagged), f"{out}/flag_counts")
+    snapshots.write_new(revalidated(Tables(spark, root), snapshot), f"{out}/revalidated")
+    flagged = snapshots.read_stored(spark, f"{out}/revalidated")
+    snapshots.write_new(plans.flag_counts(flagged), f"{out}/flag_counts")
     approved = flagged.filter(F.col("tse_deferido") == F.lit(config.IN_REGISTRY)).select(*DELIVERY)
-    snapshots.snapshot(approved, f"{out}/approved")
+    snapshots.write_new(approved, f"{out}/approved")
     return flagged
 
 
@@ -122,8 +122,8 @@ def build_backlog(spark: SparkSession, root: str,
     t = Tables(spark, root)
     delivered = plans.deliveries_of(t.past_deliveries, delivered_on)
     path = f"{run_folder(spark, 'build_backlog')}/backlog"
-    snapshots.snapshot(plans.build_backlog(consolidated(t), delivered, t.reviews), path)
-    return snapshots.load_snapshot(spark, path)
+    snapshots.write_new(plans.build_backlog(consolidated(t), delivered, t.reviews), path)
+    return snapshots.read_stored(spark, path)
 
 
 def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_SNAPSHOT,
@@ -137,17 +137,17 @@ def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_
     out = run_folder(spark, "corrections_delivery")
     flagged = revalidated(t, snapshot)
     flagged_path = f"{out}/revalidated"
-    snapshots.snapshot(flagged, flagged_path)
-    flagged = snapshots.load_snapshot(spark, flagged_path)
-    snapshots.snapshot(plans.flag_counts(flagged), f"{out}/flag_counts")
+    snapshots.write_new(flagged, flagged_path)
+    flagged = snapshots.read_stored(spark, flagged_path)
+    snapshots.write_new(plans.flag_counts(flagged), f"{out}/flag_counts")
     approved = flagged.filter(F.col("tse_deferido") == F.lit(config.IN_REGISTRY)).select(*DELIVERY)
-    snapshots.snapshot(approved, f"{out}/approved")
-    approved = snapshots.load_snapshot(spark, f"{out}/approved")
+    snapshots.write_new(approved, f"{out}/approved")
+    approved = snapshots.read_stored(spark, f"{out}/approved")
     delimited.write_delimited(approved, f"{out}/approved_csv", sep=sep)
     backlog = plans.build_backlog(consolidated(t),
                                   plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY),
                                   t.reviews)
-    snapshots.snapshot(backlog, f"{out}/backlog")
+    snapshots.write_new(backlog, f"{out}/backlog")
     return approved
 
 
@@ -164,11 +164,11 @@ def recover_leftovers(spark: SparkSession, root: str) -> DataFrame:
     corrections = t.reviews.filter(F.col("review_round") == F.lit("corrections"))
     remaining = prepared(t, SECOND_SNAPSHOT).join(delivered.select(ID), ID, "left_anti")
     result = plans.recover_leftovers(links, delivered, corrections, remaining)
-    snapshots.snapshot(result.rows, f"{out}/leftovers")
-    rows = snapshots.load_snapshot(spark, f"{out}/leftovers")
+    snapshots.write_new(result.rows, f"{out}/leftovers")
+    rows = snapshots.read_stored(spark, f"{out}/leftovers")
     review.export_review(rows.filter((F.col("side") == "matched") & (F.col("n") > 1)),
                          f"{out}/review", [ID], ["source_table", "row_id"])
-    snapshots.snapshot(result.removed_as_corrected, f"{out}/removed_as_corrected")
+    snapshots.write_new(result.removed_as_corrected, f"{out}/removed_as_corrected")
     return rows
 
 
@@ -190,15 +190,15 @@ def merge_delivery(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "merge_delivery")
     reg = t.registry
     date = resolve_snapshot(reg, None)
-    snapshots.snapshot(prepare(reg, date).table, f"{out}/registry")
-    eligible = snapshots.load_snapshot(spark, f"{out}/registry")
-    snapshots.snapshot(_new_links(t, eligible, ineligible_registry(reg, date)), f"{out}/new_rows")
-    new = snapshots.load_snapshot(spark, f"{out}/new_rows")
+    snapshots.write_new(prepare(reg, date).table, f"{out}/registry")
+    eligible = snapshots.read_stored(spark, f"{out}/registry")
+    snapshots.write_new(_new_links(t, eligible, ineligible_registry(reg, date)), f"{out}/new_rows")
+    new = snapshots.read_stored(spark, f"{out}/new_rows")
     previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
     merged = plans.merge_delivery(previous, eligible, new, t.parties)
-    snapshots.snapshot(merged.delivery, f"{out}/delivery")
-    delivery = snapshots.load_snapshot(spark, f"{out}/delivery")
-    snapshots.snapshot(plans.merge_report(previous, eligible, new, delivery), f"{out}/merge_report")
+    snapshots.write_new(merged.delivery, f"{out}/delivery")
+    delivery = snapshots.read_stored(spark, f"{out}/delivery")
+    snapshots.write_new(plans.merge_report(previous, eligible, new, delivery), f"{out}/merge_report")
     return delivery
 
 
@@ -218,26 +218,26 @@ def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
     ineligible = ineligible_registry(reg, date)
     lines = profile_lines(t.profiles, LINE_COLUMNS)
     links_path = f"{out}/links"
-    snapshots.snapshot(linking.link_backlog(lines, eligible, ineligible, t.name_aliases),
+    snapshots.write_new(linking.link_backlog(lines, eligible, ineligible, t.name_aliases),
                        links_path)
-    links = snapshots.load_snapshot(spark, links_path)
+    links = snapshots.read_stored(spark, links_path)
     to_review = review_rows(links, lines)
     review.export_review(to_review, f"{out}/review_export", [ID], ["row_id"])
     reviewed = delimited.read_delimited(spark, f"{out}/review_export")
-    snapshots.snapshot(reviewed, f"{out}/review_import")
+    snapshots.write_new(reviewed, f"{out}/review_import")
     accepted = links.filter(F.col("status") == "accepted").select("row_id", ID)
     new = lines.join(accepted, "row_id").select(*DELIVERY) \
         .unionByName(plans.accepted_reviews(t.reviews))
     previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
     merged = plans.merge_delivery(previous, eligible, new, t.parties)
-    snapshots.snapshot(merged.delivery, f"{out}/delivery")
-    delivery = snapshots.load_snapshot(spark, f"{out}/delivery")
+    snapshots.write_new(merged.delivery, f"{out}/delivery")
+    delivery = snapshots.read_stored(spark, f"{out}/delivery")
     delimited.write_delimited(delivery, f"{out}/delivery_csv")
-    snapshots.snapshot(plans.merge_report(previous, eligible, new, delivery),
+    snapshots.write_new(plans.merge_report(previous, eligible, new, delivery),
                        f"{out}/merge_report")
-    snapshots.snapshot(plans.registry_gaps(eligible, delivery, t.name_aliases),
+    snapshots.write_new(plans.registry_gaps(eligible, delivery, t.name_aliases),
                        f"{out}/registry_gaps")
-    snapshots.snapshot(linking.unmatched_report(links, lines), f"{out}/unmatched_report")
+    snapshots.write_new(linking.unmatched_report(links, lines), f"{out}/unmatched_report")
     return delivery
 
 
@@ -280,10 +280,10 @@ def apply_review(spark: SparkSession, root: str, review_round: str | None = None
     out = run_folder(spark, "apply_review")
     decided = plans.review_decisions(t.reviews, review_round)
     for decision in ("accepted", "pending"):
-        snapshots.snapshot(decided.filter(F.col("decision") == decision), f"{out}/{decision}")
+        snapshots.write_new(decided.filter(F.col("decision") == decision), f"{out}/{decision}")
     schema = decided.schema
-    return snapshots.load_snapshot(spark, f"{out}/accepted", schema).unionByName(
-        snapshots.load_snapshot(spark, f"{out}/pending", schema))
+    return snapshots.read_stored(spark, f"{out}/accepted", schema).unionByName(
+        snapshots.read_stored(spark, f"{out}/pending", schema))
 
 
 def flag_membership(spark: SparkSession, root: str, snapshot=None) -> DataFrame:

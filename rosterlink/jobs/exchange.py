@@ -45,7 +45,8 @@ def verify_json_export(spark: SparkSession, root: str,
 
 
 def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared registry stored for a later run (twice: the second replaces) and loaded."""
+    """The prepared registry stored for a later run, stored again (the newer copy becomes
+    current, nothing is deleted) and loaded."""
     table = prepared(Tables(spark, root))
     path = f"{run_folder(spark, 'snapshot_roundtrip')}/prepared_registry"
     snapshots.snapshot(table, path)
@@ -56,8 +57,8 @@ def snapshot_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def publish_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery date published into a table partitioned by date, each date twice.
 
-    The second write of a date replaces the first, so the table ends with
-    exactly one copy of every delivery.
+    The second write of a date adds a newer version that readers take, so
+    the table reads as exactly one copy of every delivery.
     """
     past = Tables(spark, root).past_deliveries
     path = f"{run_folder(spark, 'publish_delivery')}/deliveries"
@@ -76,12 +77,12 @@ def delivery_upsert(spark: SparkSession, root: str) -> DataFrame:
     target = plans.deliveries_of(past, FIRST_DELIVERY)
     source = plans.deliveries_of(past, SECOND_DELIVERY)
     out = run_folder(spark, "delivery_upsert")
-    snapshots.snapshot(target, f"{out}/v0")
-    current = snapshots.load_snapshot(spark, f"{out}/v0", past.schema)
+    snapshots.write_new(target, f"{out}/v0")
+    current = snapshots.read_stored(spark, f"{out}/v0", past.schema)
     for version in (1, 2):
-        snapshots.snapshot(plans.upsert_by_id(current, source), f"{out}/v{version}")
-        current = snapshots.load_snapshot(spark, f"{out}/v{version}", past.schema)
-    snapshots.snapshot(plans.conflicting_ids(target, source), f"{out}/conflicting_ids")
+        snapshots.write_new(plans.upsert_by_id(current, source), f"{out}/v{version}")
+        current = snapshots.read_stored(spark, f"{out}/v{version}", past.schema)
+    snapshots.write_new(plans.conflicting_ids(target, source), f"{out}/conflicting_ids")
     return current
 
 

@@ -51,7 +51,7 @@ def link_normalized(spark: SparkSession, root: str) -> DataFrame:
     eligible, ineligible = registries(t)
     lines = profile_lines(t.profiles, LINK_COLUMNS)
     report = linking.dropped_as_ineligible(lines, eligible, ineligible)
-    report.write.mode("overwrite").parquet(f"{run_folder(spark, 'link_normalized')}/dropped")
+    report.write.mode("errorifexists").parquet(f"{run_folder(spark, 'link_normalized')}/dropped")
     return linking.link_normalized(lines, eligible, ineligible).select("row_id", "nr_cpf_candidato")
 
 

@@ -1,10 +1,11 @@
 """A table updated by key, built from plain Parquet.
 
-Each micro-batch writes its changed rows into its own partition
-(``_batch=<id>``) with dynamic partition overwrite, so replaying a batch
-after a restart replaces exactly what that batch wrote and nothing else.
-Readers see, per key, the row of the latest batch. The log can be compacted
-into a fresh table with ``compact``; readers of the log need nothing else.
+Each micro-batch appends its changed rows as a new attempt of its own batch
+partition (``_batch=<id>/_attempt=<label>``). Replaying a batch after a
+restart appends a newer attempt; readers use only the newest attempt of each
+batch, and per key the row of the latest batch. Nothing is deleted or
+overwritten, and a half-written attempt is invisible until its job commits.
+The log can be compacted into a fresh table with ``compact``.
 """
 
 from __future__ import annotations
@@ -15,22 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlink.sources.snapshots import new_version
+
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows as the batch's own partition (idempotent on replay)."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+    """Append one batch's rows as a new attempt of the batch."""
+    (df.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("long"),
+                     ATTEMPT_COLUMN: F.lit(new_version())})
+     .write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(path))
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType,
              up_to: int | None = None) -> DataFrame:
-    """Every logged row with its batch number, optionally up to a batch."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    """Logged rows of the newest attempt of every batch (optionally up to a batch)."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
+                         T.StructField(ATTEMPT_COLUMN, T.StringType())])
     rows = spark.read.schema(full).parquet(path)
-    return rows if up_to is None else rows.filter(F.col(BATCH_COLUMN) <= F.lit(up_to))
+    if up_to is not None:
+        rows = rows.filter(F.col(BATCH_COLUMN) <= F.lit(up_to))
+    newest = rows.groupBy(F.col(BATCH_COLUMN).alias("__b")) \
+        .agg(F.max(ATTEMPT_COLUMN).alias("__a"))
+    current = rows.join(newest, (rows[BATCH_COLUMN] == newest["__b"]) &
+                        (rows[ATTEMPT_COLUMN] == newest["__a"]), "left_semi")
+    return current.drop(ATTEMPT_COLUMN)
 
 
 def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,5 +64,5 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType,
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
             target: str) -> None:
-    """Write the current rows, one per key, as a plain table at ``target``."""
-    read_latest(spark, path, schema, keys).write.mode("overwrite").parquet(target)
+    """Write the current rows, one per key, as a plain table at a new ``target``."""
+    read_latest(spark, path, schema, keys).write.mode("errorifexists").parquet(target)

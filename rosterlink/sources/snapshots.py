@@ -2,37 +2,71 @@
 
 Parquet keeps column names, order and types, so a later run loads exactly
 what an earlier run stored (person IDs stay text with their leading zeros).
+
+Nothing here deletes or overwrites data. Storing again, or publishing a date
+again, adds a new version beside the old one, and readers take the newest
+version. A version becomes visible only when its write job commits, so
+readers never see a half-written one, and a rerun after a stop simply
+writes a newer version.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSION = "version"
 
-def snapshot(df: DataFrame, path: str) -> None:
-    """Store a table for a later run; storing again under the same path replaces it."""
-    df.write.mode("overwrite").parquet(path)
 
+def new_version() -> str:
+    """A version label that sorts after every earlier one (UTC time, then a random tail)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-def load_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+
+def write_new(df: DataFrame, path: str) -> None:
+    """Write a table to a path that must not exist yet (a fresh step of a run)."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
 
+def snapshot(df: DataFrame, path: str) -> None:
+    """Store a table for a later run; storing again makes the new copy current."""
+    df.write.mode("errorifexists").parquet(f"{path}/{VERSION}={new_version()}")
+
+
+def load_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest stored copy, with its original columns and types."""
+    versions = spark.read.parquet(path).select(VERSION).distinct()
+    newest = versions.agg(F.max(VERSION)).first()[0]
+    return read_stored(spark, f"{path}/{VERSION}={newest}", schema)
+
+
 def publish_partitioned(df: DataFrame, path: str, partition_col: str = "delivered_on") -> None:
-    """Write each value of ``partition_col`` as one unit of a partitioned table.
+    """Add each value of ``partition_col`` as a new version of that partition.
 
-    Dynamic partition overwrite replaces only the partitions present in
-    ``df`` and leaves the others alone, so rerunning a date, or rerunning
-    after a stop part way through, leaves exactly one copy of it. Spark
-    writes into a staging folder and moves each finished partition into
-    place at commit, so readers never see a half-written date.
+    Other partitions are untouched; readers of ``read_partitioned`` see, per
+    partition value, only its newest complete version.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    (df.withColumn(VERSION, F.lit(new_version())).write.mode("append")
+     .partitionBy(partition_col, VERSION).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table back in the declared column order and types."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
+                     partition_col: str = "delivered_on") -> DataFrame:
+    """The published table: per partition value, the rows of its newest version."""
+    part_type = schema[partition_col].dataType
+    full = T.StructType([*[f for f in schema.fields if f.name != partition_col],
+                         T.StructField(partition_col, part_type), T.StructField(VERSION, T.StringType())])
+    rows = spark.read.schema(full).parquet(path)
+    newest = rows.groupBy(partition_col).agg(F.max(VERSION).alias("__newest"))
+    current = rows.join(newest, (rows[partition_col] == newest[partition_col]) &
+                        (rows[VERSION] == newest["__newest"]), "left_semi")
+    return current.select(*schema.fieldNames())

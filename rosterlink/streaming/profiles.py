@@ -80,7 +80,7 @@ class LinkStatusSink:
         keys = linking.key_tables(eligible, ineligible, aliases)
         stored = []
         for name, df in zip(linking.KeyTables._fields, keys):
-            df.write.mode("overwrite").parquet(f"{folder}/static/{name}")
+            df.write.mode("errorifexists").parquet(f"{folder}/static/{name}")
             stored.append(spark.read.parquet(f"{folder}/static/{name}"))
         return cls(linking.KeyTables(*stored), folder)
 
