@@ -8,7 +8,6 @@ the job delivers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlink.jobs.deliveries import SECOND_DELIVERY, FIRST_DELIVERY, prepared
 from rosterlink.jobs.registry import PREPARE_REGISTRY_SQL

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.text import canonical_office, canonical_state, title_case, trim_space
 from rosterlink.jobs import duck
+from rosterlink.operators.audit import removal_report
 from rosterlink.operators.dedup import drop_ambiguous as drop_repeated_keys
 from rosterlink.operators.schema import cast_all_string, clean_names
 from rosterlink.plans import registry as reg
 from rosterlink.plans.profiles import state_lookup
+from rosterlink.session import run_folder
 from rosterlink.sources.tables import Tables
 
 
@@ -27,11 +29,17 @@ def step_audit(spark: SparkSession, root: str, snapshot=None) -> DataFrame:
 
 
 def drop_ambiguous(spark: SparkSession, root: str, snapshot=None) -> DataFrame:
-    """Registry rows of a snapshot whose person ID occurs only once in it."""
+    """Registry rows of a snapshot whose person ID occurs only once in it.
+
+    The rows in, kept and removed are written beside the run's other outputs.
+    """
     r = Tables(spark, root).registry
-    rows = reg.snapshot_rows(r, reg.resolve_snapshot(r, snapshot))
-    return drop_repeated_keys(rows.select("SQ_CANDIDATO", "NR_CPF_CANDIDATO"),
-                              ["NR_CPF_CANDIDATO"])
+    rows = reg.snapshot_rows(r, reg.resolve_snapshot(r, snapshot)) \
+        .select("SQ_CANDIDATO", "NR_CPF_CANDIDATO")
+    kept = drop_repeated_keys(rows, ["NR_CPF_CANDIDATO"])
+    removal_report(rows, kept, "repeated_id").write.mode("errorifexists") \
+        .parquet(f"{run_folder(spark, 'drop_ambiguous')}/removed")
+    return kept
 
 
 def registry_repeated_ids(spark: SparkSession, root: str, snapshot=None) -> DataFrame:
