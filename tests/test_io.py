@@ -110,3 +110,25 @@ def test_keyed_table_latest_row_per_key(spark, scratch):
     keyed.write_batch(spark.createDataFrame([(1, "c")], schema), path, 1)
     got = sorted(tuple(r) for r in keyed.read_latest(spark, path, schema, ["k"]).collect())
     assert got == [(1, "c"), (2, "b")]
+
+
+def test_review_export_keeps_rivals_adjacent(spark, scratch):
+    # Made-up IDs; one ID holds most rows, as a hot key would.
+    rows = [(f"{i % 7 if i % 3 else 0:011d}", i, f"n{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "nr_cpf_candidato string, row_id long, name string") \
+        .repartition(6)
+    review.export_review(df, f"{scratch}/rev_out", ["nr_cpf_candidato"], ["row_id"])
+    lines = []
+    for part in sorted(os.listdir(f"{scratch}/rev_out")):
+        if part.startswith("part-"):
+            lines += open(f"{scratch}/rev_out/{part}", encoding="utf-8").read().splitlines()[1:]
+    written = [(line.split(",")[0].strip('"'), int(line.split(",")[1].strip('"'))) for line in lines]
+    assert len(written) == len(rows)
+    seen, last = set(), None
+    for cpf, row_id in written:
+        if cpf != (last[0] if last else None):
+            assert cpf not in seen
+            seen.add(cpf)
+        else:
+            assert row_id > last[1]
+        last = (cpf, row_id)
