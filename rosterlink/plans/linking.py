@@ -57,9 +57,13 @@ def alias_keys(aliases: DataFrame, field: str | None = "state") -> DataFrame:
         .groupBy("__alias_key").agg(F.min("__canonical_key").alias("__canonical_key"))
 
 
-def rewrite_state_keys(df: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Replace ``state_key`` by the canonical key where it equals an alias key."""
-    joined = df.join(alias_keys(aliases), df["state_key"] == F.col("__alias_key"), "left")
+def rewrite_state_keys(df: DataFrame, aliases: DataFrame, keyed: bool = False) -> DataFrame:
+    """Replace ``state_key`` by the canonical key where it equals an alias key.
+
+    ``aliases`` is the raw alias table, or its ``alias_keys`` when ``keyed``.
+    """
+    pairs = aliases if keyed else alias_keys(aliases)
+    joined = df.join(pairs, df["state_key"] == pairs["__alias_key"], "left")
     return joined.withColumn("state_key", F.coalesce("__canonical_key", "state_key")) \
         .drop("__alias_key", "__canonical_key")
 
@@ -146,10 +150,8 @@ def lookup_two_passes(keyed: DataFrame, keys: KeyTables) -> DataFrame:
     first = lookup(keyed, keys.eligible, keys.ineligible)
     found = F.col("ineligible") | F.col("nr_cpf_candidato").isNotNull()
     pass1 = first.filter(found).withColumn("link_pass", F.lit(1))
-    unfound = first.filter(~found).drop("ineligible", "nr_cpf_candidato")
-    retry = unfound.join(keys.aliases, unfound["state_key"] == F.col("__alias_key"), "left") \
-        .withColumn("state_key", F.coalesce("__canonical_key", "state_key")) \
-        .drop("__alias_key", "__canonical_key")
+    retry = rewrite_state_keys(first.filter(~found).drop("ineligible", "nr_cpf_candidato"),
+                               keys.aliases, keyed=True)
     pass2 = lookup(retry, keys.eligible, keys.ineligible).withColumn("link_pass", F.lit(2))
     return pass1.unionByName(pass2)
 
