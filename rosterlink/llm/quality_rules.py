@@ -29,7 +29,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # A text may be this much less likely, per n-gram, under trusted text than under the corpus.
-MIN_RATIO = -0.3
+MIN_RATIO = -0.5
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -165,3 +165,10 @@ def judge(texts: DataFrame, key: str, trusted: DataFrame, text: str = "text",
     measured = measure(texts, key, fit(texts, trusted, text), text)
     return measured.withColumn("base_failed", base_failed()) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio))
+
+
+def keep_good(texts: DataFrame, trusted: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The rows that ``judge`` keeps, with all their columns."""
+    rows = texts.select(F.struct(*texts.columns).alias("row"), F.col(text).alias("text"))
+    good = trusted.select(F.col(text).alias("text"))
+    return judge(rows, "row", good, "text", **options).filter("kept").select("row.*")
