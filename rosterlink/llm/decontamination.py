@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlink.llm.arrow_text import hash_words, letters_and_digits, spans, text_bytes
+from rosterlink.llm.joins import stored_keys
 from rosterlink.session import run_folder
 
 SEGMENT_WORDS = 1_000_000
@@ -248,11 +249,8 @@ def contamination(texts: DataFrame, key: str, items: DataFrame, item_id: str = "
 
 def drop_contaminated(texts: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows whose text holds no passage of a test set, with all their columns."""
-    digest = F.md5(F.col(text).cast("string"))
+    digest = F.unhex(F.md5(F.col(text).cast("string")))
     keyed = texts.select(digest.alias("__digest"), F.col(text).alias("__text"))
     report = contamination(keyed, "__digest", items, text="__text", **options)
-    found = report.filter("contaminated").select("__digest").distinct()
-    stored = f"{run_folder(texts.sparkSession, 'decontamination')}/found"
-    found.write.parquet(stored)
-    found = texts.sparkSession.read.parquet(stored)
+    found = stored_keys(report.filter("contaminated").select("__digest").distinct(), "decontamination")
     return texts.join(found, digest == found["__digest"], "left_anti")

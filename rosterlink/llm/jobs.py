@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm import (chat, decontamination, extraction, near_duplicates, packing, quality_classifier,
                             quality_rules, token_counts, url_rules, warc)
+from rosterlink.llm.joins import stored_keys
 from rosterlink.session import run_folder
 from rosterlink.sources.tables import read_table
 
@@ -27,8 +28,8 @@ URL_RULES = (
 
 def trusted_texts(spark: SparkSession, folder: str, texts: DataFrame) -> DataFrame:
     """The texts that were labelled as good."""
-    good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id")
-    return texts.join(good, "doc_id", "left_semi")
+    good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
+    return texts.join(stored_keys(good, "trusted-texts"), "doc_id", "left_semi")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

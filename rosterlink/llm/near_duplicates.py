@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm.arrow_text import (hash_words, mix, spans, split_on_white_space, text_bytes,
                                        windows)
+from rosterlink.llm.joins import stored_keys
 from rosterlink.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -225,15 +226,14 @@ def near_duplicate_classes(texts: DataFrame, text: str = "text") -> DataFrame:
     groups = connected(candidates, f"{folder}/candidates")
     sizes = groups.join(sketches.select(F.col("digest").alias("node"), "n_shingles"), "node") \
         .groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    groups.join(sizes, "label").write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
+    groups = stored_keys(groups.join(sizes, "label").withColumnRenamed("node", "digest"), "near-duplicates")
 
     block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda i: F.struct(F.least(i, F.col("block")).alias("i"),
                                            F.greatest(i, F.col("block")).alias("j")))
     compared = known.withColumn("digest", F.unhex(F.md5("text"))) \
-        .join(groups.withColumnRenamed("node", "digest"), "digest") \
+        .join(groups, "digest") \
         .groupBy("digest", "label", "blocks").agg(F.first("text").alias("text")) \
         .withColumn("block", block).withColumn("pair", F.explode(pairs))
     compared.groupBy("label", "pair").applyInPandas(
@@ -280,11 +280,10 @@ def drop_near_duplicates(texts: DataFrame, order: str, text: str = "text") -> Da
     value in the order column stays (null last). Rows with a null text all stay.
     """
     classes = near_duplicate_classes(texts, text).filter("digest <> label").select("digest")
-    path = f"{run_folder(texts.sparkSession, 'near-duplicates')}/dropped"
-    classes.write.parquet(path)
+    dropped = stored_keys(classes, "near-duplicates")
     rows = texts.select(F.unhex(F.md5(F.col(text).cast("string"))).alias("digest"),
                         F.struct(*texts.columns).alias("row"),
                         F.struct(F.col(order).isNull(), F.col(order)).alias("order"))
-    kept = rows.filter("digest is not null").join(texts.sparkSession.read.parquet(path), "digest", "left_anti") \
+    kept = rows.filter("digest is not null").join(dropped, "digest", "left_anti") \
         .groupBy("digest").agg(F.min_by("row", "order").alias("row"))
     return kept.select("row.*").unionByName(texts.filter(F.col(text).isNull()))

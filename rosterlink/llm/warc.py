@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.llm.joins import stored_keys
+
 MIN_SHARED_BYTES = 100
 RECORD_END = "\r\n\r\n"
 KEY_HEADER = "WARC-X-Page-Key"
@@ -57,6 +59,7 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str = "url", payl
     shared = rows.filter(F.col("size") >= MIN_SHARED_BYTES).groupBy("digest") \
         .agg(F.min(order).alias("original"), F.count("*").alias("n")).filter("n > 1") \
         .select(F.col("digest").alias("shared"), "original")
+    shared = stored_keys(shared, "archives")
     found = rows.join(shared, F.col("digest") == F.col("shared"), "left")
     revisits = F.coalesce(F.col("original.row") != F.col("row"), F.lit(False))
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
