@@ -65,24 +65,26 @@ MERGES_AT_ONCE = 32
 def tokenize(page: str) -> tuple[list[str], list[str], list[int]]:
     """Structure tokens of a page, its texts in order, and the block each text belongs to.
 
-    A token is ``<tag words>``, ``</tag>`` or ``#`` for a text. Inline tags
-    other than links are left out, and implied end tags are put in.
+    A token is ``<tag words>``, ``</tag>``, or for a text ``#`` and the
+    elements it is in. Inline tags other than links are left out, and implied
+    end tags are put in.
     """
-    tokens, texts, blocks, is_open, block = [], [], [], [], 0
+    tokens, texts, blocks, is_open, inside, block = [], [], [], [], [], 0
 
     def close(tag: str) -> None:
         while is_open:
             last = is_open.pop()
+            inside.pop()
             tokens.append(f"</{last}>")
             if last == tag:
                 break
 
     for match in TOKEN.finditer(page):
         if match["text"] is not None:
-            if texts and blocks[-1] == block and tokens[-1] == TEXT:
+            if texts and blocks[-1] == block and tokens[-1][0] == TEXT:
                 texts[-1] += match["text"]
             elif not match["text"].isspace() or (texts and blocks[-1] == block):
-                tokens.append(TEXT)
+                tokens.append(TEXT + "/".join(inside))
                 texts.append(match["text"])
                 blocks.append(block)
             continue
@@ -107,15 +109,17 @@ def tokenize(page: str) -> tuple[list[str], list[str], list[int]]:
             close(next(t for t in reversed(is_open) if t in ends))
         words = {w for groups in ATTRIBUTE.findall(match["attributes"]) for value in groups
                  for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
-        tokens.append(f"<{' '.join([tag, *sorted(words & OUTSIDE_WORDS)])}>")
+        label = " ".join([tag, *sorted(words & OUTSIDE_WORDS)])
+        tokens.append(f"<{label}>")
         if tag not in EMPTY:
             is_open.append(tag)
+            inside.append(label)
     while is_open:
         close("")
     return tokens, texts, blocks
 
 
-# An item of a wrapper is a list: [token, optional], [TEXT, optional, checksum, texts] with the checksum
+# An item of a wrapper is a list: [token, optional], [text token, optional, checksum, texts] with the checksum
 # of a text that never changed (else null) and, on a page, the texts' numbers, or
 # [REPEATED, optional, items].
 
@@ -125,10 +129,6 @@ def _key(item: list) -> str:
     return REPEATED + _key(item[2][0]) if item[0] == REPEATED else item[0]
 
 
-def _shape(item: list) -> tuple | str:
-    return (REPEATED, *map(_shape, item[2])) if item[0] == REPEATED else item[0]
-
-
 def align(one: list[list], other: list[list]) -> list[list]:
     """One sequence for both: shared items once, the rest optional.
 
@@ -144,7 +144,7 @@ def align(one: list[list], other: list[list]) -> list[list]:
             merged = [x[0], x[1] or y[1]]
             if x[0] == REPEATED:
                 merged.append(align(x[2], y[2]))
-            elif x[0] == TEXT:
+            elif x[0][0] == TEXT:
                 merged += [x[2] if x[2] == y[2] else None, x[3] + y[3]]
             result.append(merged)
         i, j = a + size, b + size
@@ -171,13 +171,13 @@ def fold(tokens: list[str], texts: list[str]) -> list[list]:
     """
     items, shapes, number = [], [], 0
     for token in tokens:
-        if token == TEXT:
-            items.append([TEXT, False, zlib.crc32(texts[number].encode("utf-8", "replace")), [number]])
+        if token[0] == TEXT:
+            items.append([token, False, zlib.crc32(texts[number].encode("utf-8", "replace")), [number]])
             number += 1
         else:
             items.append([token, False])
         shapes.append(token)
-        if len(items) >= 3 and token.startswith("</") and shapes[-2] == TEXT and shapes[-3][0] == "<" \
+        if len(items) >= 3 and token.startswith("</") and shapes[-2][0] == TEXT and shapes[-3][0] == "<" \
                 and shapes[-3][1] != "/":
             items[-3:] = [[REPEATED, False, items[-3:]]]
             shapes[-3:] = [(REPEATED, *shapes[-3:])]
@@ -197,7 +197,7 @@ def fold(tokens: list[str], texts: list[str]) -> list[list]:
 def forget_texts(items: list[list]) -> list[list]:
     """The items without their page's text numbers, as a wrapper."""
     return [[x[0], x[1], forget_texts(x[2])] if x[0] == REPEATED
-            else [x[0], x[1], x[2], []] if x[0] == TEXT else x for x in items]
+            else [x[0], x[1], x[2], []] if x[0][0] == TEXT else x for x in items]
 
 
 def article_texts(items: list[list]) -> list[int]:
@@ -207,27 +207,21 @@ def article_texts(items: list[list]) -> list[int]:
     is all but parts that surround articles. Elsewhere it is every text
     outside such parts and links that is not the same on all pages.
     """
-    inside, outside, path = [], [], []
+    inside, outside = [], []
 
     def walk(items: list[list]) -> None:
         for item in items:
             if item[0] == REPEATED:
                 walk(item[2])
-            elif item[0] == TEXT:
-                if any(len(p) > 1 or p[0] in OUTSIDE_TAGS for p in path):
+            elif item[0][0] == TEXT:
+                path = [element.split(" ") for element in item[0][1:].split("/")]
+                tags = {element[0] for element in path}
+                if tags & OUTSIDE_TAGS or any(len(element) > 1 for element in path):
                     continue
-                if any(p[0] in MAIN for p in path):
+                if tags & MAIN:
                     inside.extend(item[3])
-                elif not any(p[0] == "header" or p[0] == "a" for p in path) and item[2] is None:
+                elif item[2] is None and not tags & {"header", "a"}:
                     outside.extend(item[3])
-            elif item[0].startswith("</"):
-                tag = item[0][2:-1]
-                for at in range(len(path) - 1, -1, -1):
-                    if path[at][0] == tag:
-                        del path[at:]
-                        break
-            elif (names := item[0][1:-1].split())[0] not in EMPTY:
-                path.append(names)
 
     walk(items)
     return sorted(inside or outside)
