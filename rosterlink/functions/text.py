@@ -38,18 +38,24 @@ EXPANDED_LETTERS = (("Æ", "AE"), ("æ", "ae"), ("Œ", "OE"), ("œ", "oe"),
                     ("ß", "ss"), ("ẞ", "SS"), ("Ĳ", "IJ"), ("ĳ", "ij"))
 
 
+# Marks that follow a letter in decomposed text.
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+
+
 def _decomposable_latin() -> tuple[str, str]:
-    """Latin letters that decompose into an ASCII letter plus combining marks.
+    """Latin letters that decompose into a plain or stroked letter plus combining marks.
 
-    The table is derived from the Unicode decomposition of Latin-1 Supplement,
+    Combining marks of their own come last without a counterpart, which
+    ``translate`` reads as deletion. The table is derived from the Unicode decomposition of Latin-1 Supplement,
     Latin Extended-A and -B and Latin Extended Additional, rather than listed.
     """
     src, dst = [], []
+    stroked = {pair[0]: pair[1] for pair in STROKED_LETTERS.split()}
     for block in (range(0x00C0, 0x0250), range(0x1E00, 0x1F00)):
         for cp in block:
             ch = chr(cp)
             parts = unicodedata.normalize("NFD", ch)
-            base = parts[0]
+            base = stroked.get(parts[0], parts[0])
             if (len(parts) > 1 and base.isascii() and base.isalpha()
                     and all(unicodedata.combining(m) for m in parts[1:])):
                 src.append(ch)
@@ -57,9 +63,18 @@ def _decomposable_latin() -> tuple[str, str]:
     for pair in STROKED_LETTERS.split():
         src.append(pair[0])
         dst.append(pair[1])
-    return "".join(src), "".join(dst)
+    return "".join(src) + COMBINING_MARKS, "".join(dst)
+
+
+def _expanded_with_marks() -> tuple[tuple[str, str], ...]:
+    """Letters that fold to two, and the same letters with a diacritic."""
+    plain = dict(EXPANDED_LETTERS)
+    marked = [(chr(cp), plain[base]) for cp in range(0x00C0, 0x0250)
+              if (base := unicodedata.normalize("NFD", chr(cp))[0]) in plain and base != chr(cp)]
+    return (*EXPANDED_LETTERS, *marked)
 
 
+EXPANDED_LETTERS = _expanded_with_marks()
 FOLD_FROM, FOLD_TO = _decomposable_latin()
 
 
@@ -69,7 +84,7 @@ def _key_table() -> tuple[str, str]:
     Letters to delete come last with no counterpart, which ``translate``
     reads as deletion.
     """
-    keep_src, keep_dst, drop = [], [], ["s", "z"]
+    keep_src, keep_dst, drop = [], [], ["s", "z", *COMBINING_MARKS]
     for src, dst in zip(FOLD_FROM, FOLD_TO):
         (drop.append(src) if dst in "sz" else (keep_src.append(src), keep_dst.append(dst)))
     return "".join(keep_src) + "".join(drop), "".join(keep_dst)

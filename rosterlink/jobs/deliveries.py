@@ -54,9 +54,16 @@ def consolidated(t: Tables) -> DataFrame:
 
 
 def link_exact(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHOT) -> DataFrame:
-    """Non-repeated profiles linked exactly, one delivered row per person ID."""
-    t = Tables(spark, root)
-    return plans.link_exact(consolidated(t), prepared(t, snapshot)).delivery
+    """Non-repeated profiles linked exactly, one delivered row per person ID.
+
+    The links are stored once, and the link report beside them.
+    """
+    t, out = Tables(spark, root), run_folder(spark, "link_exact")
+    reg = prepared(t, snapshot)
+    snapshots.write_new(plans.exact_links(consolidated(t), reg), f"{out}/links")
+    result = plans.deliver_exact(snapshots.read_stored(spark, f"{out}/links"), reg)
+    snapshots.write_new(result.report, f"{out}/report")
+    return result.delivery
 
 
 def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHOT) -> DataFrame:
@@ -73,11 +80,13 @@ def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHO
     snapshots.write_new(reg, f"{out}/registry")
     reg = snapshots.read_stored(spark, f"{out}/registry")
     snapshots.write_new(plans.exact_links(consolidated(t), reg), f"{out}/links")
-    result = plans.deliver_exact(snapshots.read_stored(spark, f"{out}/links"), reg)
-    table_path = f"{out}/delivery"
-    snapshots.write_new(result.delivery, table_path)
-    delivery = snapshots.read_stored(spark, table_path)
+    links = snapshots.read_stored(spark, f"{out}/links")
+    result = plans.deliver_exact(links, reg)
+    snapshots.write_new(result.delivery, f"{out}/unchecked")
+    delivery = snapshots.read_stored(spark, f"{out}/unchecked")
     plans.assert_publishable(delivery)
+    snapshots.write_new(delivery, f"{out}/delivery")
+    delivery = snapshots.read_stored(spark, f"{out}/delivery")
     delimited.write_delimited(delivery, f"{out}/delivery_csv")
     jsonl.write_json(delivery, f"{out}/delivery_json")
     diff = jsonl.verify_json_export(spark, delivery, f"{out}/delivery_json")
@@ -85,7 +94,7 @@ def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHO
     snapshots.write_new(count_nulls(delivery, AUDITED_COLUMNS), f"{out}/null_audit")
     per_office = add_totals(count_groups(delivery, ["office_title"], ID), "office_title")
     snapshots.write_new(per_office, f"{out}/office_counts")
-    missing = reg.join(delivery.select(ID), ID, "left_anti")
+    missing = reg.join(links.select(ID), ID, "left_anti")
     snapshots.write_new(missing, f"{out}/registry_without_profile")
     snapshots.write_new(result.report, f"{out}/link_report")
     return delivery

@@ -33,8 +33,16 @@ def backlog_links(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -
 
 
 def link_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Every profile line linked in two tolerant passes, with its status."""
-    return backlog_links(spark, root).select("row_id", "nr_cpf_candidato", "link_pass", "status")
+    """Every profile line linked in two tolerant passes, with its status.
+
+    The links are stored once; their counts by pass and status are reported beside them.
+    """
+    out = run_folder(spark, "link_backlog")
+    write_new(backlog_links(spark, root).select("row_id", "nr_cpf_candidato", "link_pass", "status"),
+              f"{out}/links")
+    links = read_stored(spark, f"{out}/links")
+    write_new(linking.status_counts(links), f"{out}/report")
+    return links
 
 
 def link_status_counts(spark: SparkSession, root: str) -> DataFrame:

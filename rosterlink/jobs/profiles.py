@@ -9,19 +9,26 @@ from rosterlink import config
 from rosterlink.functions.text import composite_key, extract_state_code, override_by_pattern
 from rosterlink.jobs import duck
 from rosterlink.operators import dedup
+from rosterlink.operators.audit import removal_report
 from rosterlink.operators.joins import anti_join, natural_left_join, union_by_name
 from rosterlink.operators.schema import conform, filter_regex, harmonize_columns, split_by
 from rosterlink.plans import profiles as plans
+from rosterlink.session import run_folder
+from rosterlink.sources.snapshots import write_new
 from rosterlink.sources.tables import Tables
 
 IDENTITY = list(plans.PROFILE_IDENTITY)
 
 
 def consolidate_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """All profile sources stacked in the contract, labels normalised, repeats marked."""
+    """All profile sources stacked in the contract, labels normalised, repeats marked.
+
+    Reports the lines loaded twice and the unique and repeated rows.
+    """
     t = Tables(spark, root)
-    return plans.consolidate_profiles(t.profiles, t.legacy_profiles, t.extra_profiles,
-                                      t.divisions).table
+    result = plans.consolidate_profiles(t.profiles, t.legacy_profiles, t.extra_profiles, t.divisions)
+    write_new(result.report, f"{run_folder(spark, 'consolidate_profiles')}/report")
+    return result.table
 
 
 def ingest_extra_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -31,11 +38,16 @@ def ingest_extra_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_state(spark: SparkSession, root: str) -> DataFrame:
-    """Profile states overwritten where the division ID names another state."""
+    """Profile states overwritten where the division ID names another state.
+
+    Reports how many rows were repaired.
+    """
     t = Tables(spark, root)
-    return plans.repair_state(plans.profile_lines(t.profiles, ["district_id", "ocd_id"]),
+    repaired = plans.repair_state(plans.profile_lines(t.profiles, ["district_id", "ocd_id"]),
                               t.divisions) \
         .select("row_id", "original_district_id", "district_id", "repaired")
+    write_new(repaired.groupBy("repaired").count(), f"{run_folder(spark, 'repair_state')}/report")
+    return repaired
 
 
 def profile_source_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +95,11 @@ def distinct_on(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_reloaded_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles with lines loaded twice collapsed into one."""
-    return dedup.drop_reloaded(Tables(spark, root).profiles)
+    """Profiles with lines loaded twice collapsed into one. Reports how many rows were dropped."""
+    profiles = Tables(spark, root).profiles
+    kept = dedup.drop_reloaded(profiles)
+    write_new(removal_report(profiles, kept, "reloaded"), f"{run_folder(spark, 'drop_reloaded_rows')}/report")
+    return kept
 
 
 def conform_profiles(spark: SparkSession, root: str) -> DataFrame:

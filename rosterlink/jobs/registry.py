@@ -17,9 +17,14 @@ from rosterlink.sources.tables import Tables
 
 
 def prepare_registry(spark: SparkSession, root: str, snapshot=None) -> DataFrame:
-    """The eligible candidate table of one snapshot (default the latest)."""
+    """The eligible candidate table of one snapshot (default the latest).
+
+    Reports the rows that each step, the repeated-ID rule included, keeps and removes.
+    """
     r = Tables(spark, root).registry
-    return reg.prepare_registry(r, reg.resolve_snapshot(r, snapshot)).table
+    result = reg.prepare_registry(r, reg.resolve_snapshot(r, snapshot))
+    result.audit.write.mode("errorifexists").parquet(f"{run_folder(spark, 'prepare_registry')}/audit")
+    return result.table
 
 
 def step_audit(spark: SparkSession, root: str, snapshot=None) -> DataFrame:

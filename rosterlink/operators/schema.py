@@ -101,8 +101,8 @@ def harmonize_columns(df: DataFrame, rules=HARMONIZE_RULES) -> DataFrame:
 
 
 def clean_name(name: str) -> str:
-    """Lower snake case: runs of non-alphanumerics become one underscore."""
-    return re.sub(r"[^0-9a-z]+", "_", name.lower()).strip("_")
+    """Lower snake case: runs of anything but letters and digits become one underscore."""
+    return re.sub(r"[\W_]+", "_", name.lower()).strip("_")
 
 
 def clean_names(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each micro-batch appends its changed rows as a new attempt of its own batch
 partition (``_batch=<id>/_attempt=<label>``). Replaying a batch after a
 restart appends a newer attempt; readers use only the newest attempt of each
 batch, and per key the row of the latest batch. Nothing is deleted or
-overwritten, and a half-written attempt is invisible until its job commits.
+overwritten, and an attempt counts only once its write has returned.
 The log can be compacted into a fresh table with ``compact``.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlink.sources.snapshots import new_version
+from rosterlink.sources.snapshots import VERSION, complete_versions, new_version, record_complete
 
 BATCH_COLUMN = "_batch"
 ATTEMPT_COLUMN = "_attempt"
@@ -24,9 +24,10 @@ ATTEMPT_COLUMN = "_attempt"
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one batch's rows as a new attempt of the batch."""
-    (df.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("long"),
-                     ATTEMPT_COLUMN: F.lit(new_version())})
+    attempt = new_version()
+    (df.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("long"), ATTEMPT_COLUMN: F.lit(attempt)})
      .write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(path))
+    record_complete(df.sparkSession, path, attempt)
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType,
@@ -34,7 +35,8 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType,
     """Logged rows of the newest attempt of every batch (optionally up to a batch)."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
                          T.StructField(ATTEMPT_COLUMN, T.StringType())])
-    rows = spark.read.schema(full).parquet(path)
+    done = complete_versions(spark, path).withColumnRenamed(VERSION, ATTEMPT_COLUMN)
+    rows = spark.read.schema(full).parquet(path).join(done, ATTEMPT_COLUMN, "left_semi")
     if up_to is not None:
         rows = rows.filter(F.col(BATCH_COLUMN) <= F.lit(up_to))
     newest = rows.groupBy(F.col(BATCH_COLUMN).alias("__b")) \

@@ -5,9 +5,9 @@ what an earlier run stored (person IDs stay text with their leading zeros).
 
 Nothing here deletes or overwrites data. Storing again, or publishing a date
 again, adds a new version beside the old one, and readers take the newest
-version. A version becomes visible only when its write job commits, so
-readers never see a half-written one, and a rerun after a stop simply
-writes a newer version.
+complete version. A version counts only once it is recorded in a list beside
+the table, after its write has returned, so readers never see a half-written
+one, and a rerun after a stop simply writes a newer version.
 """
 
 from __future__ import annotations
@@ -27,6 +27,17 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def record_complete(spark: SparkSession, path: str, version: str) -> None:
+    """Note that a version of the table at ``path`` is written in full."""
+    spark.createDataFrame([(version,)], f"{VERSION} string").coalesce(1) \
+        .write.mode("append").json(f"{path}.complete")
+
+
+def complete_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The versions of the table at ``path`` that were written in full."""
+    return spark.read.schema(f"{VERSION} string").json(f"{path}.complete")
+
+
 def write_new(df: DataFrame, path: str) -> None:
     """Write a table to a path that must not exist yet (a fresh step of a run)."""
     df.write.mode("errorifexists").parquet(path)
@@ -39,13 +50,16 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 def snapshot(df: DataFrame, path: str) -> None:
     """Store a table for a later run; storing again makes the new copy current."""
-    df.write.mode("errorifexists").parquet(f"{path}/{VERSION}={new_version()}")
+    version = new_version()
+    df.write.mode("errorifexists").parquet(f"{path}/{VERSION}={version}")
+    record_complete(df.sparkSession, path, version)
 
 
 def load_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest stored copy, with its original columns and types."""
-    versions = spark.read.parquet(path).select(VERSION).distinct()
-    newest = versions.agg(F.max(VERSION)).first()[0]
+    newest = complete_versions(spark, path).agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no complete snapshot in {path}")
     return read_stored(spark, f"{path}/{VERSION}={newest}", schema)
 
 
@@ -55,8 +69,10 @@ def publish_partitioned(df: DataFrame, path: str, partition_col: str = "delivere
     Other partitions are untouched; readers of ``read_partitioned`` see, per
     partition value, only its newest complete version.
     """
-    (df.withColumn(VERSION, F.lit(new_version())).write.mode("append")
+    version = new_version()
+    (df.withColumn(VERSION, F.lit(version)).write.mode("append")
      .partitionBy(partition_col, VERSION).parquet(path))
+    record_complete(df.sparkSession, path, version)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
@@ -65,8 +81,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     part_type = schema[partition_col].dataType
     full = T.StructType([*[f for f in schema.fields if f.name != partition_col],
                          T.StructField(partition_col, part_type), T.StructField(VERSION, T.StringType())])
-    rows = spark.read.schema(full).parquet(path)
+    rows = spark.read.schema(full).parquet(path) \
+        .join(complete_versions(spark, path), VERSION, "left_semi")
     newest = rows.groupBy(partition_col).agg(F.max(VERSION).alias("__newest"))
-    current = rows.join(newest, (rows[partition_col] == newest[partition_col]) &
+    current = rows.join(newest, rows[partition_col].eqNullSafe(newest[partition_col]) &
                         (rows[VERSION] == newest["__newest"]), "left_semi")
     return current.select(*schema.fieldNames())

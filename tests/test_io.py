@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rosterlink.sources import delimited, jsonl, keyed, review, snapshots
@@ -132,3 +134,36 @@ def test_review_export_keeps_rivals_adjacent(spark, scratch):
         else:
             assert row_id > last[1]
         last = (cpf, row_id)
+
+
+def test_delimited_keeps_odd_lines(spark, scratch):
+    # made-up rows: one equals the header, one is very long, one is empty
+    rows = [("a", "b"), ("x" * 100_000 + '"', " "), ("", ""), (None, "NA")]
+    df = spark.createDataFrame(rows, "a string, b string").repartition(2)
+    delimited.write_delimited(df, f"{scratch}/d")
+    assert sorted(map(str, delimited.read_delimited(spark, f"{scratch}/d").collect())) == sorted(map(str, df.collect()))
+    broken = spark.createDataFrame([("1\n2",)], "note string")
+    with pytest.raises(Exception, match="column 'note' holds a line break"):
+        delimited.write_delimited(broken, f"{scratch}/broken")
+
+
+def test_bad_review_rows_stay_out_of_any_selection(spark, scratch):
+    lines = ["review_round,row_id", "r,1", "r,made up"]
+    spark.createDataFrame([(x,) for x in lines], "l string").coalesce(1).write.text(f"{scratch}/r")
+    schema = spark.createDataFrame([], "review_round string, row_id long").schema
+    result = review.import_review(spark, f"{scratch}/r", schema)
+    assert result.rows.count() == result.rows.select("review_round").count() == 1
+    assert len(result.rows.select("review_round").collect()) == 1
+    assert result.quarantine.count() == 1
+    assert [r[0] for r in result.quarantine.select("raw_line").collect()] == ["r,made up"]
+
+
+def test_partial_versions_are_ignored_and_null_partitions_kept(spark, scratch):
+    df = spark.createDataFrame([("a", None), ("b", "x")], "v string, p string")
+    snapshots.publish_partitioned(df, f"{scratch}/p", "p")
+    snapshots.snapshot(df, f"{scratch}/s")
+    # a later write that stopped part way: rows without a record of completion
+    df.limit(1).write.parquet(f"{scratch}/s/version=9")
+    df.limit(1).withColumn("version", F.lit("9")).write.mode("append").partitionBy("p", "version").parquet(f"{scratch}/p")
+    assert snapshots.read_partitioned(spark, f"{scratch}/p", df.schema, "p").count() == 2
+    assert snapshots.load_snapshot(spark, f"{scratch}/s").count() == 2

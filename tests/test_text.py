@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.functions import text
+from rosterlink.operators.schema import clean_name
 
 
 def one_column(spark, values, expr):
@@ -105,3 +106,13 @@ def test_override_by_pattern_last_rule_wins(spark):
 def test_split_values(spark):
     df = spark.createDataFrame([("a, b, c",)], "v string")
     assert df.select(text.split_values("v", ", ")).first()[0] == ["a", "b", "c"]
+
+
+def test_letters_written_in_other_ways_fold_alike(spark):
+    row = spark.createDataFrame([("João ǿ ǽ Ǣ", "João ø ae AE")], "a string, b string") \
+        .select(text.fold_ascii("a").alias("a"), text.match_key("a").alias("k"), text.match_key("b").alias("l")).first()
+    assert row.a == "Joao o ae AE" and row.k == row.l
+
+
+def test_accented_headers_keep_their_letters():
+    assert clean_name("Nome do Município (2030)") == "nome_do_município_2030"
