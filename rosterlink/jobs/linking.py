@@ -15,6 +15,7 @@ from rosterlink.plans import linking
 from rosterlink.plans.profiles import LINK_COLUMNS, profile_lines
 from rosterlink.plans.registry import ineligible_registry, prepare_registry, resolve_snapshot
 from rosterlink.session import run_folder
+from rosterlink.sources.snapshots import read_stored, write_new
 from rosterlink.sources.tables import Tables
 
 

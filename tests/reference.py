@@ -18,7 +18,7 @@ def data_root(scale: str) -> str:
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "hand_corrections"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 
