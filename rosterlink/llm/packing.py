@@ -28,7 +28,7 @@ STEP_WINDOWS = 64
 END_OF_TEXT = 0
 # Remainders a task holds back, so that gaps find one that fits.
 POOL = 4096
-BATCH_PIECES = 2048
+BATCH_PIECES = 512
 ID_BYTES = 4
 
 

@@ -18,7 +18,8 @@ import tiktoken
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A space between white space belongs to a run that must not be cut.
 SPACE_IN_RUN = re.compile(r"\s \s")
-REMEMBERED_WORDS = 300_000
+# Words whose ids a task keeps; their number bounds its memory.
+REMEMBERED_WORDS = 100_000
 LONG_WORD = 64
 
 
