@@ -5,6 +5,8 @@ profiles exactly, the second revalidates it with reviewed rows and leaves a
 backlog, the third links the backlog with tolerant keys and merges the
 result. Each run writes into its own run folder under the session's
 checkpoint root and returns the delivered rows read back from what it wrote.
+Once all is written the run is recorded as finished, and a later session finds
+its tables with ``snapshots.load_output``. ``delivery_chain`` does all three.
 """
 
 from __future__ import annotations
@@ -97,11 +99,14 @@ def first_delivery(spark: SparkSession, root: str, snapshot: str = FIRST_SNAPSHO
     missing = reg.join(links.select(ID), ID, "left_anti")
     snapshots.write_new(missing, f"{out}/registry_without_profile")
     snapshots.write_new(result.report, f"{out}/link_report")
+    snapshots.finish_run(spark, out)
     return delivery
 
 
-def revalidated(t: Tables, snapshot: str = SECOND_SNAPSHOT) -> DataFrame:
-    previous = plans.deliveries_of(t.past_deliveries, FIRST_DELIVERY)
+def revalidated(t: Tables, snapshot: str = SECOND_SNAPSHOT,
+                previous: DataFrame | None = None) -> DataFrame:
+    if previous is None:
+        previous = plans.deliveries_of(t.past_deliveries, FIRST_DELIVERY)
     return plans.revalidate_delivery(previous, plans.accepted_reviews(t.reviews),
                                      prepared(t, snapshot))
 
@@ -136,15 +141,17 @@ def build_backlog(spark: SparkSession, root: str,
 
 
 def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_SNAPSHOT,
-                         sep: str = ";") -> DataFrame:
+                         sep: str = ";", previous: DataFrame | None = None) -> DataFrame:
     """Second delivery: revalidated rows that are still in the registry.
 
     Writes the approved rows as a table and as delimited text with ``sep``,
     the counts per membership flag, and the backlog table for the next run.
+    With the ``previous`` delivery given, the table of past deliveries is not
+    read, and the backlog holds what the approved rows leave open.
     """
     t = Tables(spark, root)
     out = run_folder(spark, "corrections_delivery")
-    flagged = revalidated(t, snapshot)
+    flagged = revalidated(t, snapshot, previous)
     flagged_path = f"{out}/revalidated"
     snapshots.write_new(flagged, flagged_path)
     flagged = snapshots.read_stored(spark, flagged_path)
@@ -153,10 +160,9 @@ def corrections_delivery(spark: SparkSession, root: str, snapshot: str = SECOND_
     snapshots.write_new(approved, f"{out}/approved")
     approved = snapshots.read_stored(spark, f"{out}/approved")
     delimited.write_delimited(approved, f"{out}/approved_csv", sep=sep)
-    backlog = plans.build_backlog(consolidated(t),
-                                  plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY),
-                                  t.reviews)
-    snapshots.write_new(backlog, f"{out}/backlog")
+    delivered = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY) if previous is None else approved
+    snapshots.write_new(plans.build_backlog(consolidated(t), delivered, t.reviews), f"{out}/backlog")
+    snapshots.finish_run(spark, out)
     return approved
 
 
@@ -211,19 +217,21 @@ def merge_delivery(spark: SparkSession, root: str) -> DataFrame:
     return delivery
 
 
-def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
+def tolerant_delivery(spark: SparkSession, root: str, previous: DataFrame | None = None) -> DataFrame:
     """Third delivery: tolerant links of the backlog merged into the last delivery.
 
     Exports the rows needing review with rivals together and reads the
     reviewed file back as text; writes the merged delivery as a table and
     as CSV, the kept/lapsed/missing counts, the registry gaps and the
-    unmatched report.
+    unmatched report. The last delivery is ``previous``, or else that in the
+    table of past deliveries.
     """
     t = Tables(spark, root)
     out = run_folder(spark, "tolerant_delivery")
     reg = t.registry
     date = resolve_snapshot(reg, None)
-    eligible = prepare(reg, date).table
+    snapshots.write_new(prepare(reg, date).table, f"{out}/registry")
+    eligible = snapshots.read_stored(spark, f"{out}/registry")
     ineligible = ineligible_registry(reg, date)
     lines = profile_lines(t.profiles, LINE_COLUMNS)
     links_path = f"{out}/links"
@@ -237,7 +245,10 @@ def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
     accepted = links.filter(F.col("status") == "accepted").select("row_id", ID)
     new = lines.join(accepted, "row_id").select(*DELIVERY) \
         .unionByName(plans.accepted_reviews(t.reviews))
-    previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
+    snapshots.write_new(new, f"{out}/new_rows")
+    new = snapshots.read_stored(spark, f"{out}/new_rows")
+    if previous is None:
+        previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
     merged = plans.merge_delivery(previous, eligible, new, t.parties)
     snapshots.write_new(merged.delivery, f"{out}/delivery")
     delivery = snapshots.read_stored(spark, f"{out}/delivery")
@@ -247,9 +258,17 @@ def tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
     snapshots.write_new(plans.registry_gaps(eligible, delivery, t.name_aliases),
                        f"{out}/registry_gaps")
     snapshots.write_new(linking.unmatched_report(links, lines), f"{out}/unmatched_report")
+    snapshots.finish_run(spark, out)
     return delivery
 
 
+def delivery_chain(spark: SparkSession, root: str) -> DataFrame:
+    """The three deliveries in a row, each starting from what the one before it stored."""
+    first = first_delivery(spark, root)
+    second = corrections_delivery(spark, root, previous=first)
+    return tolerant_delivery(spark, root, previous=second)
+
+
 def review_rows(links: DataFrame, lines: DataFrame) -> DataFrame:
     """Backlog links with status review, their profile columns and rival count."""
     rows = links.filter(F.col("status") == "review").select(ID, "row_id") \
@@ -553,6 +572,13 @@ SELECT * FROM enr WHERE nr_cpf_candidato NOT IN (SELECT nr_cpf_candidato FROM ke
 
 TOLERANT_DELIVERY_SQL = MERGE_DELIVERY_SQL
 
+# Each run's delivery takes the place of the past deliveries that the next one reads.
+DELIVERY_CHAIN_SQL = f"""WITH past_deliveries AS MATERIALIZED (
+  WITH past_deliveries AS MATERIALIZED (
+    SELECT *, DATE '{FIRST_DELIVERY}' AS delivered_on FROM ({FIRST_DELIVERY_SQL}))
+  SELECT *, DATE '{SECOND_DELIVERY}' AS delivered_on FROM ({CORRECTIONS_DELIVERY_SQL}))
+SELECT * FROM ({MERGE_DELIVERY_SQL})"""
+
 EXPORT_REVIEW_SQL = f"""WITH {duck.backlog_link_ctes()},
 r AS (SELECT k.id AS nr_cpf_candidato, k.row_id, {", ".join("l." + c for c in config.BACKLOG_COLUMNS)}
       FROM links k JOIN lines l ON l.row_id = k.row_id WHERE k.status = 'review')

@@ -9,6 +9,7 @@ private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where all runs of ``job`` keep their folders."""
+    return f"{checkpoint_root(spark)}/rosterlink/{job}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/rosterlink/{job}/{uuid.uuid4().hex}"
+    """A new folder for one run of ``job`` under the checkpoint root; later runs sort later."""
+    return f"{job_folder(spark, job)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlink.session import job_folder
+
 VERSION = "version"
 
 
@@ -63,6 +65,22 @@ def load_snapshot(spark: SparkSession, path: str, schema: T.StructType | None =
     return read_stored(spark, f"{path}/{VERSION}={newest}", schema)
 
 
+def finish_run(spark: SparkSession, folder: str) -> None:
+    """Record that a run wrote all its tables below ``folder``, so that later runs may load them."""
+    job, _, run = folder.rpartition("/")
+    record_complete(spark, job, run)
+
+
+def load_output(spark: SparkSession, job: str, table: str) -> DataFrame:
+    """A table that the newest finished run of ``job`` stored, from this session or an earlier one.
+
+    Runs that stopped part way are passed over.
+    """
+    path = job_folder(spark, job)
+    newest = complete_versions(spark, path).agg(F.max(VERSION)).first()[0]
+    return read_stored(spark, f"{path}/{newest}/{table}")
+
+
 def publish_partitioned(df: DataFrame, path: str, partition_col: str = "delivered_on") -> None:
     """Add each value of ``partition_col`` as a new version of that partition.
 

@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from rosterlink.session import run_folder
 from rosterlink.sources import delimited, jsonl, keyed, review, snapshots
 
 ROWS = [("00012345678", ' Zé "Quote" ', "NA", "a;b,c", None, ""),
@@ -167,3 +168,12 @@ def test_partial_versions_are_ignored_and_null_partitions_kept(spark, scratch):
     df.limit(1).withColumn("version", F.lit("9")).write.mode("append").partitionBy("p", "version").parquet(f"{scratch}/p")
     assert snapshots.read_partitioned(spark, f"{scratch}/p", df.schema, "p").count() == 2
     assert snapshots.load_snapshot(spark, f"{scratch}/s").count() == 2
+
+
+def test_later_runs_load_only_finished_outputs(spark):
+    table = spark.range(3)
+    done, stopped = (run_folder(spark, "chained-job") for _ in range(2))
+    snapshots.write_new(table, f"{done}/delivery")
+    snapshots.finish_run(spark, done)
+    snapshots.write_new(table.limit(1), f"{stopped}/delivery")  # never finished
+    assert snapshots.load_output(spark, "chained-job", "delivery").count() == 3
