@@ -1,26 +1,19 @@
 """Token ids of a byte-level BPE tokenizer file, fast enough for whole corpora.
 
-The ids equal those of the ``tokenizers`` library for the same file. Running
-text repeats words, and a byte-level BPE never joins letters across a space,
-so each word is encoded once and its ids are looked up afterwards.
+The ids equal those of the ``tokenizers`` library for the same file.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
+import sys
+from array import array
 
-import numpy as np
 import tiktoken
 
 # How such tokenizers split text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A space between white space belongs to a run that must not be cut.
-SPACE_IN_RUN = re.compile(r"\s \s")
-# Words whose ids a task keeps; their number bounds its memory.
-REMEMBERED_WORDS = 100_000
-LONG_WORD = 64
 
 
 def read_ranks(tokenizer_file: str | None = None) -> dict[bytes, int]:
@@ -41,34 +34,16 @@ def read_ranks(tokenizer_file: str | None = None) -> dict[bytes, int]:
             if token not in special}
 
 
-class _Words(dict):
-    """Word to the ids of a space and the word, as little-endian 32-bit integers."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(" " + word), "<u4").tobytes()
-        if len(word) <= LONG_WORD:
-            self[word] = ids
-        return ids
-
-
 class Encoder:
     """Encodes texts; one per task."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.plain = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
-                                       special_tokens={}).encode_ordinary
-        self.words = _Words(self.plain)
+        self.encode = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
+                                        special_tokens={}).encode_ordinary
 
     def ids(self, text: str) -> bytes:
         """All ids of a text, as little-endian unsigned 32-bit integers."""
-        if SPACE_IN_RUN.search(text):
-            return np.array(self.plain(text), "<u4").tobytes()
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        first, *rest = text.split(" ")
-        start = np.array(self.plain(first), "<u4").tobytes()
-        return start + b"".join(map(self.words.__getitem__, rest))
+        ids = array("I", self.encode(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
