@@ -4,9 +4,9 @@ Pages of one host are made from a few templates. Their streams of tags and
 texts are aligned one after another: neighbouring repeats fold into repeated
 groups, parts that only some pages have become optional groups, and texts
 that differ become slots. The result is a wrapper, a regular expression
-without alternatives. Its slots are judged once, by where they stand and
-whether their text ever changes, and each page is aligned with its host's
-wrapper to read the slots of the article.
+without alternatives. Its slots are judged by where they stand and whether
+different pages have the same text there, and each page is aligned with its
+host's wrapper to read the slots of the article.
 
 Tasks first align their own pages, so a host sends one wrapper per task to be
 merged, however many pages it has.
@@ -57,6 +57,11 @@ OUTSIDE_WORDS = frozenset(
     "related reply replies responses search share sharing sidebar signup social sponsored subscribe toolbar "
     "widget contentinfo complementary masthead alert".split())
 
+# What stands between the links of a menu.
+SEPARATORS = re.compile(r"[\s|/\\·•*»›>–—,-]+")
+# A text that so many different pages have at the same place belongs to the template.
+FIXED_PAGES = 2
+
 TEXT, REPEATED = "#", "+"
 LONGEST_REPEAT = 24
 MERGES_AT_ONCE = 32
@@ -119,9 +124,9 @@ def tokenize(page: str) -> tuple[list[str], list[str], list[int]]:
     return tokens, texts, blocks
 
 
-# An item of a wrapper is a list: [token, optional], [text token, optional, checksum, texts] with the checksum
-# of a text that never changed (else null) and, on a page, the texts' numbers, or
-# [REPEATED, optional, items].
+# An item of a wrapper is a list: [token, optional], [text token, optional, checksum, texts, pages] with the
+# checksum of a text that never changed (else null), on a page the texts' numbers, and the checksums of up to
+# FIXED_PAGES different pages that have the unchanged text, or [REPEATED, optional, items].
 
 
 def _key(item: list) -> str:
@@ -145,7 +150,9 @@ def align(one: list[list], other: list[list]) -> list[list]:
             if x[0] == REPEATED:
                 merged.append(align(x[2], y[2]))
             elif x[0][0] == TEXT:
-                merged += [x[2] if x[2] == y[2] else None, x[3] + y[3]]
+                same = x[2] is not None and x[2] == y[2]
+                pages = x[4] if x[4] == y[4] else sorted({*x[4], *y[4]})[:FIXED_PAGES]
+                merged += [x[2], x[3] + y[3], pages] if same else [None, x[3] + y[3], []]
             result.append(merged)
         i, j = a + size, b + size
     return result
@@ -167,12 +174,14 @@ def fold(tokens: list[str], texts: list[str]) -> list[list]:
     """A page's tokens as items, neighbouring repeats folded into repeated groups.
 
     An element that holds only text always counts as repeated: one
-    paragraph and several are the same template.
+    paragraph and several are the same template. Pages with the same texts
+    count as one page.
     """
     items, shapes, number = [], [], 0
+    page = zlib.crc32("\0".join(texts).encode("utf-8", "replace"))
     for token in tokens:
         if token[0] == TEXT:
-            items.append([token, False, zlib.crc32(texts[number].encode("utf-8", "replace")), [number]])
+            items.append([token, False, zlib.crc32(texts[number].encode("utf-8", "replace")), [number], [page]])
             number += 1
         else:
             items.append([token, False])
@@ -197,41 +206,44 @@ def fold(tokens: list[str], texts: list[str]) -> list[list]:
 def forget_texts(items: list[list]) -> list[list]:
     """The items without their page's text numbers, as a wrapper."""
     return [[x[0], x[1], forget_texts(x[2])] if x[0] == REPEATED
-            else [x[0], x[1], x[2], []] if x[0][0] == TEXT else x for x in items]
+            else [x[0], x[1], x[2], [], x[4]] if x[0][0] == TEXT else x for x in items]
 
 
-def article_texts(items: list[list]) -> list[int]:
+def article_texts(items: list[list], texts: list[str], blocks: list[int]) -> list[int]:
     """The numbers of a page's texts that belong to the article, after aligning it with its wrapper.
 
     Within an article or main element, if the page has one with text, that
-    is all but parts that surround articles. Elsewhere it is every text
-    outside such parts and links that is not the same on all pages.
+    is all but parts that surround articles. Elsewhere it is every block
+    outside such parts, with its links, unless it is only links or other
+    pages have the same text there.
     """
-    inside, outside = [], []
+    inside, outside, written = [], [], set()
 
     def walk(items: list[list]) -> None:
         for item in items:
             if item[0] == REPEATED:
                 walk(item[2])
-            elif item[0][0] == TEXT:
+            elif item[0][0] == TEXT and item[3]:
                 path = [element.split(" ") for element in item[0][1:].split("/")]
                 tags = {element[0] for element in path}
                 if tags & OUTSIDE_TAGS or any(len(element) > 1 for element in path):
                     continue
                 if tags & MAIN:
                     inside.extend(item[3])
-                elif item[2] is None and not tags & {"header", "a"}:
+                elif "header" not in tags:
                     outside.extend(item[3])
+                    if "a" not in tags and len(item[4]) < FIXED_PAGES:
+                        written.update(blocks[n] for n in item[3] if SEPARATORS.sub("", html.unescape(texts[n])))
 
     walk(items)
-    return sorted(inside or outside)
+    return sorted(inside or (n for n in outside if blocks[n] in written))
 
 
 def page_text(page: str, wrapper: list[list]) -> str:
     """The article's blocks in page order, one per line."""
     tokens, texts, blocks = tokenize(page)
     found: dict[int, str] = {}
-    for number in article_texts(align(wrapper, fold(tokens, texts))):
+    for number in article_texts(align(wrapper, fold(tokens, texts)), texts, blocks):
         found[blocks[number]] = found.get(blocks[number], "") + texts[number]
     lines = (" ".join(html.unescape(text).split()) for text in found.values())
     return "\n".join(line for line in lines if line)

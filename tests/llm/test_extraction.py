@@ -30,6 +30,25 @@ def test_articles_only(spark):
             assert row.text.split("m0")[0].strip() == PAGES[row.page_id][1] or row.text == PAGES[row.page_id][1]
 
 
+def extracted(*pages):
+    """The texts of made-up pages of one host."""
+    wrapper = None
+    for text in pages:
+        tokens, texts, _ = extraction.tokenize(text)
+        items = extraction.forget_texts(extraction.fold(tokens, texts))
+        wrapper = items if wrapper is None else extraction.align(wrapper, items)
+    return [extraction.page_text(text, wrapper) for text in pages]
+
+
+def test_pages_without_an_article_element_keep_links_and_lone_texts():
+    only = "<body><ul><li><a>Home</a> | <a>News</a></ul><h1>Title</h1><p>See <a>the report</a> now</p></body>"
+    assert extracted(only) == ["Title\nSee the report now"]
+    assert extracted(only, only) == ["Title\nSee the report now"] * 2
+    frame = "<body><div>All rights reserved</div><h1>{0}</h1><p>Text {0}</p>{1}</body>"
+    assert extracted(frame.format("A", ""), frame.format("B", "<blockquote>Said once</blockquote>"),
+                     frame.format("C", "")) == ["A\nText A", "B\nText B\nSaid once", "C\nText C"]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = None
     for text, _ in PAGES[:3]:
