@@ -18,6 +18,8 @@ import html
 import json
 import re
 import zlib
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -49,6 +51,9 @@ IMPLIED = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th",
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main nav ol pre section table ul".split())
 MAIN = frozenset(["article", "main"])
+# Elements whose class, id and role never tell that they surround an article.
+NEVER_OUTSIDE = MAIN | {"html", "body"}
+MAIN_STARTS, MAIN_ENDS = frozenset(["<article>", "<main>"]), frozenset(["</article>", "</main>"])
 # Elements, and words in class, id and role, of what surrounds an article.
 OUTSIDE_TAGS = frozenset("head nav footer aside form button select input label dialog menu".split())
 OUTSIDE_WORDS = frozenset(
@@ -67,20 +72,69 @@ LONGEST_REPEAT = 24
 MERGES_AT_ONCE = 32
 
 
+def _free_article(tokens: list[str], texts: list[str], named: list[tuple[int, int, int]]) -> None:
+    """Take the words of surroundings from the elements that hold the article, as in ``<div id="search-content">``.
+
+    ``named`` has the first token, the end and the depth of each element with
+    such words. The article is the article or main element with the most text
+    of its own; a page without one has it where its longest text is. What lies
+    in an element named just so, as in ``<div id="comments">``, counts only
+    if there is nothing else. Like elements around other articles, such as
+    those of a list, lose their words too.
+    """
+    starts = [i for i, token in enumerate(tokens) if token in MAIN_STARTS]
+    holders = [e for e in named if bisect(starts, e[0]) < bisect(starts, e[1])] if starts else named
+    if not holders:
+        return
+    articles, apart, rest = Counter(), Counter(), (Counter(), Counter())
+    around, number = [], 0
+    for i, token in enumerate(tokens):
+        if token[0] == TEXT:
+            size, number = len(texts[number]), number + 1
+            if any(element.split(" ")[0] in OUTSIDE_TAGS for element in token[1:].split("/")):
+                continue
+            exactly = " =" in token
+            if around:
+                (rest[0] if exactly else articles)[around[-1]] += size
+            else:
+                (rest[1] if exactly else apart)[i] += size
+        elif token in MAIN_STARTS:
+            around.append(i)
+        elif token in MAIN_ENDS:
+            around.pop()
+    sizes = articles or max(rest[0], apart, key=lambda c: sum(c.values())) or rest[1]
+    if not sizes:
+        return
+    article = max(sizes, key=sizes.get)
+    like = {tokens[start] for start, end, _ in holders if start < article < end}
+    for start, end, depth in holders:
+        if tokens[start] in like and (starts or start < article < end):
+            tokens[start] = tokens[start].split(" ")[0] + ">"
+            for i in range(start + 1, end):
+                if tokens[i][0] == TEXT:
+                    path = tokens[i][1:].split("/")
+                    path[depth] = path[depth].split(" ")[0]
+                    tokens[i] = TEXT + "/".join(path)
+
+
 def tokenize(page: str) -> tuple[list[str], list[str], list[int]]:
     """Structure tokens of a page, its texts in order, and the block each text belongs to.
 
     A token is ``<tag words>``, ``</tag>``, or for a text ``#`` and the
-    elements it is in. Inline tags other than links are left out, and implied
-    end tags are put in.
+    elements it is in. The words tell that an element surrounds articles; one
+    that is a whole class, id or role has ``=`` before it. Inline tags other
+    than links are left out, and implied end tags are put in.
     """
     tokens, texts, blocks, is_open, inside, block = [], [], [], [], [], 0
+    starts, named = [], []
 
     def close(tag: str) -> None:
         while is_open:
             last = is_open.pop()
-            inside.pop()
+            start, label = starts.pop(), inside.pop()
             tokens.append(f"</{last}>")
+            if label != last:
+                named.append((start, len(tokens), len(inside)))
             if last == tag:
                 break
 
@@ -112,15 +166,23 @@ def tokenize(page: str) -> tuple[list[str], list[str], list[int]]:
         if is_open and (is_open[-1] in ends or (is_open[-1] == "a" and len(is_open) > 1
                                                 and is_open[-2] in ends)):
             close(next(t for t in reversed(is_open) if t in ends))
-        words = {w for groups in ATTRIBUTE.findall(match["attributes"]) for value in groups
-                 for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
-        label = " ".join([tag, *sorted(words & OUTSIDE_WORDS)])
+        label = tag
+        if match["attributes"] and tag not in NEVER_OUTSIDE:
+            values = [value for groups in ATTRIBUTE.findall(match["attributes"]) for value in groups]
+            words = {w for value in values
+                     for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())} & OUTSIDE_WORDS
+            if words:
+                names = {name for value in values for name in value.lower().split()}
+                label = " ".join([tag, *("=" * (w in names) + w for w in sorted(words))])
         tokens.append(f"<{label}>")
         if tag not in EMPTY:
             is_open.append(tag)
             inside.append(label)
+            starts.append(len(tokens) - 1)
     while is_open:
         close("")
+    if named:
+        _free_article(tokens, texts, named)
     return tokens, texts, blocks
 
 

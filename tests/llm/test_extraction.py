@@ -49,6 +49,21 @@ def test_pages_without_an_article_element_keep_links_and_lone_texts():
                      frame.format("C", "")) == ["A\nText A", "B\nText B\nSaid once", "C\nText C"]
 
 
+def test_names_of_elements_around_the_article_do_not_drop_it():
+    article = "<article class='post comments-open'><h1>Title</h1><p>Text</p><div class=share>Tell</div></article>"
+    beside = "<div class=sidebar>Links</div><div id=comments><article class=comment><p>A longer comment</p></article></div>"
+    for page in (f"<body class='has-sidebar'>{article}{beside}</body>",
+                 f"<body><div id='search-content'>{article}</div>{beside}</body>",
+                 f"<body><div class='search'>{article}<div class=ad>Buy</div></div></body>",
+                 f"<body><div class='has-sidebar'><main>{article}</main>{beside}</div></body>",
+                 f"<body><main><div class='has-sidebar'>{article}</div></main>{beside}</body>",
+                 "<body class='has-sidebar'><div id='search-content'><h1>Title</h1><p>Text</p></div>"
+                 "<div id=comments><p>A longer comment</p></div></body>"):
+        assert extracted(page) == ["Title\nText"]
+    found = "<div class='search-result'><article><p>{}</p></article></div>"
+    assert extracted("<body>" + "".join(map(found.format, "abc")) + "</body>") == ["a\nb\nc"]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = None
     for text, _ in PAGES[:3]:
