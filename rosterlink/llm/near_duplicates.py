@@ -1,13 +1,15 @@
-"""Group near-duplicate texts by weighted minhashing, banding and verification.
-
-A text is its set of word shingles, each weighted by how often it occurs. In
-a signature, every shingle sends arrivals of a Poisson process whose rate is
-its weight to random registers, and each register keeps the shingle that
-arrives first; a shingle stops once it is later than all registers. Two
-texts agree in a register with the probability Jaccard similarity of their
-weighted shingles. Texts that agree in all registers of some band are
-candidates. Candidates are compared by the exact Jaccard similarity of their
-shingle sets, and linked texts, directly or through others, form a class.
+"""Group near-duplicate texts by minhashing, banding and verification.
+
+A text is its set of word shingles. In a signature, every shingle sends
+arrivals of a Poisson process whose rate is its weight to random registers,
+and each register keeps the shingle that arrives first; a shingle stops once
+it is later than all registers. Two texts agree in a register with the
+probability Jaccard similarity of their weighted shingles. A text has one
+signature with equal weights, which finds texts however often their passages
+repeat, and if shingles repeat, one more with weights that grow with their
+counts. Texts that agree in all registers of some band are candidates.
+Candidates are compared by the exact Jaccard similarity of their shingle
+sets, and linked texts, directly or through others, form a class.
 
 Exact copies are reduced to one text before anything is compared. Large
 groups of candidates are split into blocks that are compared two at a time,
@@ -84,12 +86,25 @@ def signature(elements: np.ndarray, weights: np.ndarray | None = None,
     return owner
 
 
+def _bands(elements: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Keys of the bands of a text's signatures, from its distinct shingles and their counts."""
+    signatures = [signature(elements)]
+    if times.max() > 1:
+        signatures.append(signature(elements, 1 + np.log(times)))
+    keys = []
+    for owner in signatures:
+        key = np.arange(BANDS, dtype=np.uint64)
+        for row in owner.reshape(BANDS, ROWS).T:
+            key = mix(key * STEP + row)
+        keys.append(key)
+    return keys[0] if len(keys) == 1 else np.unique(np.concatenate(keys))
+
+
 def _sketches(texts: DataFrame, text: str) -> DataFrame:
     """``digest, n_shingles, bands`` of every non-empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = split_on_white_space()
-        band = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             for i, j in spans(bounds):
@@ -100,16 +115,12 @@ def _sketches(texts: DataFrame, text: str) -> DataFrame:
                     if a == b:
                         continue
                     elements, times = np.unique(shingles(words[a:b]), return_counts=True)
-                    owner = signature(elements, 1 + np.log(times)).reshape(BANDS, ROWS)
-                    key = band
-                    for row in owner.T:
-                        key = mix(key * STEP + row)
                     rows.append(i + k)
                     sizes.append(len(elements))
-                    bands.append(key.astype(np.int64))
+                    bands.append(_bands(elements, times).astype(np.int64))
                 if rows:
                     values = pa.array(np.concatenate(bands))
-                    ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS)
+                    ends = pa.array(np.cumsum([0, *map(len, bands)]).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(rows)), pa.array(sizes, pa.int64()),
                          pa.ListArray.from_arrays(ends, values)],

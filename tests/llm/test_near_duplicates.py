@@ -38,6 +38,17 @@ def test_equals_brute_force(spark):
         assert [r.doc_id for r in g if r.kept] == [name] and {r.class_size for r in g} == {len(g)}
 
 
+def test_repeated_passages_do_not_hide_near_duplicates(spark):
+    texts = []
+    for seed in range(12):
+        text = prose(104, 100 + seed)
+        texts += [text, " ".join([text, *[prose(20, 200 + seed)] * 50])]
+    assert classes(texts) == {frozenset([i, i + 1]) for i in range(0, 24, 2)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(rows, "doc_id").collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(24)}
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
     words = prose(100, 3).split()
