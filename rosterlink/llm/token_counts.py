@@ -67,7 +67,7 @@ def token_counts(texts: DataFrame, key: str, text: str = "text", sections: str |
         encoder = Encoder(ranks)
         token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
-            token_bytes[i] = len(token)
+            token_bytes[i] = len(token.encode() if isinstance(token, str) else token)
         for batch in batches:
             rows, found, size = [], [], 0
             for i in range(batch.num_rows):

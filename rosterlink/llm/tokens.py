@@ -16,12 +16,12 @@ import tiktoken
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def read_ranks(tokenizer_file: str | None = None) -> dict[bytes, int]:
+def read_ranks(tokenizer_file: str | None = None) -> dict[bytes | str, int]:
     """The vocabulary of a byte-level BPE tokenizer file as bytes and ids.
 
     Defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR``
     names. The file is read once, where the job is planned. Its special
-    tokens are left out: their strings in a text are ordinary text.
+    tokens are strings, not bytes: each is one token wherever a text has it.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
@@ -29,21 +29,23 @@ def read_ranks(tokenizer_file: str | None = None) -> dict[bytes, int]:
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items()
-            if token not in special}
+            if token not in special} | special
 
 
 class Encoder:
     """Encodes texts; one per task."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encode = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+    def __init__(self, ranks: dict[bytes | str, int]):
+        special = {token: i for token, i in ranks.items() if isinstance(token, str)}
+        self.encoding = tiktoken.Encoding(
+            "byte-level", pat_str=SPLIT, special_tokens=special,
+            mergeable_ranks={token: i for token, i in ranks.items() if isinstance(token, bytes)})
 
     def ids(self, text: str) -> bytes:
         """All ids of a text, as little-endian unsigned 32-bit integers."""
-        ids = array("I", self.encode(text))
+        ids = array("I", self.encoding.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

@@ -11,9 +11,8 @@ from rosterlink.llm.tokens import Encoder, read_ranks
 
 def test_ids_equal_the_tokenizer_librarys():
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     encoder, choose = Encoder(read_ranks()), random.Random(1)
-    texts = ["", "ends with two spaces  ", "  ", "<|endoftext|>", "a \n b", "x" * 5000, " " * 5000 + "x"]
+    texts = ["", "ends with two spaces  ", "  ", "<|endoftext|>", "one  <|endoftext|> two<|endoftext|>", "a \n b", "x" * 5000, " " * 5000 + "x"]
     texts += ["".join(choose.choices(["a", " ", "\n", "b1", "'s", "\t", "é", "　", ".", "\x85"], k=8))
               for _ in range(5000)]
     for text in texts:
