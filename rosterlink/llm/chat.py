@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
-# Turns up to which every prefix is rendered; later turns are rendered after the one before.
-PREFIX_TURNS = 32
 # A private character that stands for a text to find its place.
 MARK = "\ue000"
 
@@ -77,31 +75,20 @@ class Part(NamedTuple):
 def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[Part]]:
     """The rendering of all turns, and each turn's part of it.
 
-    The text is where a mark stands when the turn is rendered with the mark
-    as its text. Long conversations would take quadratic time as prefixes, so
-    later turns are rendered behind the turn before only. Every part must
-    stand in the whole rendering where the parts before it end; if later
-    turns don't, all prefixes are rendered after all.
+    Every prefix of the conversation is rendered, and each must begin with the
+    one before it. The text is where a mark stands when the turn is rendered
+    with the mark as its text.
     """
-    whole = template(turns)
-    for prefixes in (PREFIX_TURNS, len(turns)):
-        parts, at = [], len(template([]))
-        for i, turn in enumerate(turns):
-            earlier = turns[:i] if i < prefixes else turns[i - 1:i]
-            before, after = template(earlier), template([*earlier, turn])
-            marked = template([*earlier, turn._replace(text=MARK)])
-            added = after[len(before):]
-            if not after.startswith(before) or not whole.startswith(added, at):
-                break
-            text_at = at + marked.index(MARK, len(before)) - len(before)
-            text_end = text_at + len(after) - len(marked) + len(MARK)
-            parts.append(Part(at, at + len(added), text_at, text_end))
-            at += len(added)
-        if len(parts) == len(turns) and at == len(whole):
-            return whole, parts
-        if prefixes >= len(turns):
-            break
-    raise RewritesHistory(f"turn {len(parts)} changes how the turns before it are rendered")
+    before, parts = template([]), []
+    for i, turn in enumerate(turns):
+        after = template(turns[:i + 1])
+        if not after.startswith(before):
+            raise RewritesHistory(f"turn {i} changes how the turns before it are rendered")
+        marked = template([*turns[:i], turn._replace(text=MARK)])
+        text_at = marked.index(MARK, len(before))
+        parts.append(Part(len(before), len(after), text_at, text_at + len(after) - len(marked) + len(MARK)))
+        before = after
+    return before, parts
 
 
 def format_conversations(turns: DataFrame, conversation: str, order: str, role: str = "role",

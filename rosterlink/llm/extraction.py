@@ -32,11 +32,13 @@ from pyspark.sql import types as T
 from rosterlink.llm.url_rules import split_url
 from rosterlink.session import run_folder
 
+# What stands in a tag after its name. Quotes enclose a value only right after an equals sign.
+ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)|[^>])*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b{ATTRIBUTES}>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>"
     r"|<[!?][^>]*>"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -254,7 +256,7 @@ def fold(tokens: list[str], texts: list[str]) -> list[list]:
             shapes[-3:] = [(REPEATED, *shapes[-3:])]
         while token.startswith("</") and (size := _repeat(shapes)):
             before = shapes[-size - 1]
-            if before == shapes[-1] and before[0] == REPEATED:
+            if size == 1 and before == shapes[-1] and before[0] == REPEATED:
                 items[-2][2] = align(items[-2][2], items[-1][2])
             elif before[0] == REPEATED and before[1:] == tuple(shapes[-size:]):
                 items[-size - 1][2] = align(items[-size - 1][2], items[-size:])

@@ -7,13 +7,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from array import array
+from collections.abc import Iterator
+from itertools import chain
 
 import tiktoken
 
 # How such tokenizers split text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Runs of white space too long for that pattern's matcher, which remembers every character of them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(tokenizer_file: str | None = None) -> dict[bytes | str, int]:
@@ -42,10 +47,26 @@ class Encoder:
         self.encoding = tiktoken.Encoding(
             "byte-level", pat_str=SPLIT, special_tokens=special,
             mergeable_ranks={token: i for token, i in ranks.items() if isinstance(token, bytes)})
+        self.special = tuple(special)
+
+    def _parts(self, text: str) -> Iterator[list[int]]:
+        """The ids of a text, long white space apart from the rest.
+
+        The last character of white space belongs to the word after it, as in
+        the split pattern, unless a special token or nothing follows.
+        """
+        at = 0
+        for run in LONG_SPACE.finditer(text):
+            yield self.encoding.encode(text[at:run.start()], allowed_special="all")
+            at = run.end()
+            if at < len(text) and not text.startswith(self.special, at):
+                at -= 1
+            yield self.encoding._encode_single_piece(text[run.start():at])
+        yield self.encoding.encode(text[at:], allowed_special="all")
 
     def ids(self, text: str) -> bytes:
         """All ids of a text, as little-endian unsigned 32-bit integers."""
-        ids = array("I", self.encoding.encode(text, allowed_special="all"))
+        ids = array("I", chain.from_iterable(self._parts(text)))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

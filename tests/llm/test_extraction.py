@@ -1,3 +1,5 @@
+from itertools import product
+
 from rosterlink.llm import extraction
 
 # Made-up pages of one host and what their articles say.
@@ -64,6 +66,21 @@ def test_names_of_elements_around_the_article_do_not_drop_it():
     assert extracted("<body>" + "".join(map(found.format, "abc")) + "</body>") == ["a\nb\nc"]
 
 
+def test_any_order_of_blocks_keeps_every_text():
+    blocks = ["<p>{}</p>", "<h2>{}</h2>", "<div><p>{}</p></div>", "<ul><li>{}</li><li>x</li></ul>", "<div><h2>{}</h2><p>y</p></div>"]
+    more = {blocks[3]: "\nx", blocks[4]: "\ny"}
+    for count in range(1, 7):
+        for chosen in product(blocks, repeat=count):
+            page = "".join(block.format(f"w{i}") for i, block in enumerate(chosen))
+            expected = "\n".join(f"w{i}{more.get(block, '')}" for i, block in enumerate(chosen))
+            assert extracted(f"<article>{page}</article>") == [expected]
+
+
+def test_stray_quotes_end_with_their_tag():
+    assert extracted("<article><p title=it's>One</p><p \">Two</p><p title = '>' class=\"a>b\">Three</p></article>") \
+        == ["One\nTwo\nThree"]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = None
     for text, _ in PAGES[:3]:

@@ -17,3 +17,12 @@ def test_ids_equal_the_tokenizer_librarys():
               for _ in range(5000)]
     for text in texts:
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_white_space():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = Encoder(read_ranks())
+    for space in (" " * 2_000_000, "\n" * 2_000_000, " \n\u3000" * 5000):
+        for text in (space, f"a{space}", f"{space}b c", f"a {space}<|endoftext|>{space}.{space}", f"a{space}\x1c"):
+            got = np.frombuffer(encoder.ids(text), "<u4")
+            assert np.array_equal(got, library.encode(text, add_special_tokens=False).ids)
