@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import (chat, decontamination, extraction, near_duplicates, packing, quality_classifier,
+from rosterlink.llm import (chat, decontamination, extraction, filter_audit, near_duplicates, packing, quality_classifier,
                             quality_rules, token_counts, url_rules, warc)
 from rosterlink.llm.joins import stored_keys
 from rosterlink.session import run_folder
-from rosterlink.sources.tables import read_table
+from rosterlink.sources.tables import read_table, table_path
 
 # Which sites and sections to crawl: host, path, verdict.
 URL_RULES = (
@@ -104,3 +104,47 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     output's length.
     """
     return chat.read_back(chat.format_conversations(conversations, "conv_id", "turn"), "conv_id")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per source, in every order they could be applied."""
+    documents = read_table(spark, folder, "documents")
+    return filter_audit.audit_filters(table_path(folder, "documents"), documents.schema,
+                                      read_table(spark, folder, "labels"))
+
+
+FILTER_ORDER_AUDIT_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
+judged AS (
+  SELECT part, coalesce(quality = 1, false) AS good, coalesce(toxic = 1, false) AS toxic, [
+           len(words) < 50,
+           100 * len(list_distinct(words)) < 65 * len(words),
+           100 * len(regexp_extract_all(text, '[A-Z]')) > 5 * length(text),
+           regexp_matches(text, '[#$%&*|]'),
+           coalesce(doc_id > min(doc_id) OVER (PARTITION BY text), false)] AS fails
+  FROM texts LEFT JOIN labels USING (doc_id)),
+orders AS (
+  SELECT [a.i, b.i, c.i, d.i, e.i] AS filters
+  FROM range(1, 6) a(i), range(1, 6) b(i), range(1, 6) c(i), range(1, 6) d(i), range(1, 6) e(i)
+  WHERE len(list_distinct([a.i, b.i, c.i, d.i, e.i])) = 5),
+steps AS (SELECT filters, step.i AS step FROM orders, range(1, 6) step(i)),
+applied AS (
+  SELECT part, good, toxic, filters, step, filters[step] AS filter, fails[filters[step]] AS failing,
+         len(list_filter(filters[:step - 1], lambda f: fails[f])) > 0 AS gone,
+         len(list_filter(fails, lambda f: f)) = 1 AS once
+  FROM judged, steps),
+counted AS (
+  SELECT part, filters, step, filter,
+         count(*) FILTER (NOT failing AND NOT gone) AS kept, count(*) FILTER (failing AND NOT gone) AS removed,
+         count(*) FILTER (failing AND gone) AS redundant, count(*) FILTER (failing AND once) AS unique_fails,
+         count(*) FILTER (failing AND NOT gone AND good) AS good_lost,
+         count(*) FILTER (failing AND NOT gone AND toxic) AS toxic_lost
+  FROM applied GROUP BY ALL)
+SELECT part, array_to_string(list_transform(filters, lambda f: 'ABCDE'[f]), '') AS filter_order, step::INT AS step,
+       kept, removed, redundant, unique_fails, good_lost, toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter))::BIGINT AS shapley
+FROM counted
+"""
