@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import (chat, decontamination, extraction, filter_audit, near_duplicates, packing, quality_classifier,
-                            quality_rules, token_counts, url_rules, warc)
+from rosterlink.llm import (chat, decontamination, extraction, filter_audit, hard_negatives, near_duplicates, packing,
+                            quality_classifier, quality_rules, token_counts, url_rules, warc)
 from rosterlink.llm.joins import stored_keys
 from rosterlink.session import run_folder
 from rosterlink.sources.tables import read_table, table_path
@@ -148,3 +148,10 @@ SELECT part, array_to_string(list_transform(filters, lambda f: 'ABCDE'[f]), '')
        (sum(removed) OVER (PARTITION BY part, filter))::BIGINT AS shapley
 FROM counted
 """
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of ``vec_id, embedding, label``."""
+    found = hard_negatives.hard_negatives(vectors, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
+    return found.select(F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+                        F.col("negative").alias("negative_id"), "positive_score", "negative_score")
