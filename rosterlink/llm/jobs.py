@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.llm import (chat, decontamination, extraction, filter_audit, hard_negatives, near_duplicates, packing,
-                            quality_classifier, quality_rules, token_counts, url_rules, warc)
+                            quality_classifier, quality_rules, similarity_join, token_counts, url_rules, warc)
 from rosterlink.llm.joins import stored_keys
 from rosterlink.session import run_folder
 from rosterlink.sources.tables import read_table, table_path
@@ -155,3 +155,8 @@ def mined_negatives(vectors: DataFrame) -> DataFrame:
     found = hard_negatives.hard_negatives(vectors, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
     return found.select(F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
                         F.col("negative").alias("negative_id"), "positive_score", "negative_score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that each document is linked with by shared word sequences."""
+    return similarity_join.similar_texts(read_table(spark, folder, "documents"), "doc_id")
