@@ -143,9 +143,48 @@ def test_delimited_keeps_odd_lines(spark, scratch):
     df = spark.createDataFrame(rows, "a string, b string").repartition(2)
     delimited.write_delimited(df, f"{scratch}/d")
     assert sorted(map(str, delimited.read_delimited(spark, f"{scratch}/d").collect())) == sorted(map(str, df.collect()))
-    broken = spark.createDataFrame([("1\n2",)], "note string")
-    with pytest.raises(Exception, match="column 'note' holds a line break"):
-        delimited.write_delimited(broken, f"{scratch}/broken")
+
+
+# made-up notes with line breaks, quotes, separators and odd ends
+NOTES = ["one\ntwo", 'a "quoted"\r\nword', "\n", '"', '""\n"', "x;y,z\n\n\n", "NA", "", None, "\r", "tail\r", 'ends in "\n']
+
+
+@pytest.fixture(params=[None, 64])
+def split_bytes(spark, request):
+    """Files read whole, and in splits so small that values cross them."""
+    if request.param:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("sep", [",", ";"])
+def test_line_breaks_survive_every_delimited_file(spark, scratch, split_bytes, sep):
+    rows = [(f"{i:05d}", note, NOTES[i % 5]) for i, note in enumerate(NOTES * 4)]
+    df = spark.createDataFrame(rows, "id string, note string, other string").repartition(2)
+    delimited.write_delimited(df, f"{scratch}/d", sep)
+    assert sorted(delimited.read_delimited(spark, f"{scratch}/d", sep).collect()) == sorted(df.collect())
+    review.export_review(df, f"{scratch}/e", ["id"], ["note"], sep)
+    assert sorted(delimited.read_delimited(spark, f"{scratch}/e", sep).collect()) == sorted(df.collect())
+
+
+def test_line_breaks_survive_reviews_and_file_sets(spark, scratch, split_bytes):
+    rows = [("pass_1", i, note or None) for i, note in enumerate(NOTES * 4)]
+    df = spark.createDataFrame(rows, "review_round string, row_id long, correcao string").coalesce(1)
+    review.write_review_file(df, f"{scratch}/r")
+    result = review.import_review(spark, f"{scratch}/r", df.schema)
+    assert sorted(map(str, result.rows.collect())) == sorted(map(str, df.collect()))
+    assert result.quarantine.count() == 0
+    got = delimited.read_file_set(spark, f"{scratch}/r", "csv", None)
+    text = df.select("review_round", F.col("row_id").cast("string"), F.coalesce("correcao", F.lit("")).alias("correcao"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, text.collect()))  # reviews quote NULL like empty text
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, scratch):
+    df = spark.createDataFrame([], "a string, b string")
+    delimited.write_delimited(df, f"{scratch}/d")
+    back = delimited.read_delimited(spark, f"{scratch}/d")
+    assert back.columns == ["a", "b"] and back.count() == 0
 
 
 def test_bad_review_rows_stay_out_of_any_selection(spark, scratch):
