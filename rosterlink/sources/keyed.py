@@ -1,11 +1,8 @@
-"""A table updated by key, built from plain Parquet.
+"""A table that a stream updates by key.
 
-Each micro-batch appends its changed rows as a new attempt of its own batch
-partition (``_batch=<id>/_attempt=<label>``). Replaying a batch after a
-restart appends a newer attempt; readers use only the newest attempt of each
-batch, and per key the row of the latest batch. Nothing is deleted or
-overwritten, and an attempt counts only once its write has returned.
-The log can be compacted into a fresh table with ``compact``.
+Each micro-batch appends its changed rows with its number. Readers take, per
+key, the row of the latest batch. A batch that is replayed after a stop appends
+the same rows under the same number again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -16,55 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterlink.sources.snapshots import VERSION, complete_versions, new_version, record_complete
-
 BATCH_COLUMN = "_batch"
-ATTEMPT_COLUMN = "_attempt"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch's rows as a new attempt of the batch."""
-    attempt = new_version()
-    (df.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("long"), ATTEMPT_COLUMN: F.lit(attempt)})
-     .write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(path))
-    record_complete(df.sparkSession, path, attempt)
-
+    """Append the rows that a batch changed."""
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType,
-             up_to: int | None = None) -> DataFrame:
-    """Logged rows of the newest attempt of every batch (optionally up to a batch)."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
-                         T.StructField(ATTEMPT_COLUMN, T.StringType())])
-    done = complete_versions(spark, path).withColumnRenamed(VERSION, ATTEMPT_COLUMN)
-    rows = spark.read.schema(full).parquet(path).join(done, ATTEMPT_COLUMN, "left_semi")
-    if up_to is not None:
-        rows = rows.filter(F.col(BATCH_COLUMN) <= F.lit(up_to))
-    newest = rows.groupBy(F.col(BATCH_COLUMN).alias("__b")) \
-        .agg(F.max(ATTEMPT_COLUMN).alias("__a"))
-    current = rows.join(newest, (rows[BATCH_COLUMN] == newest["__b"]) &
-                        (rows[ATTEMPT_COLUMN] == newest["__a"]), "left_semi")
-    return current.drop(ATTEMPT_COLUMN)
 
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key (NULL a value), its latest row.
 
-def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key (NULL a value), the columns of its latest logged row.
-
-    ``max_by`` is an aggregate, pre-combined on the map side, so a key
-    updated in many batches costs one row per partition in the shuffle.
+    ``max_by`` is pre-combined on the map side, so a key updated in many
+    batches costs one row per task in the shuffle.
     """
-    keys = list(keys)
-    rest = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    packed = F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("__row")
-    return log.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__row.{c}").alias(c)
-                                                          for c in rest])
-
-
-def read_latest(spark: SparkSession, path: str, schema: T.StructType,
-                keys: Sequence[str]) -> DataFrame:
-    return latest(read_log(spark, path, schema), keys).select(*schema.fieldNames())
-
-
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-            target: str) -> None:
-    """Write the current rows, one per key, as a plain table at a new ``target``."""
-    read_latest(spark, path, schema, keys).write.mode("errorifexists").parquet(target)
+    names = schema.fieldNames()
+    rest = [name for name in names if name not in keys]
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(path)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("latest"))
+    return latest.select(*keys, "latest.*").select(*names)

@@ -42,13 +42,6 @@ def dedup_profiles(stream: DataFrame, output: str, checkpoint: str) -> Streaming
             .outputMode("append").trigger(availableNow=True).start())
 
 
-LINK_SCHEMA = T.StructType([
-    T.StructField("row_id", T.LongType()), T.StructField("figure_id", T.StringType()),
-    T.StructField("url", T.StringType()), T.StructField("name_key", T.StringType()),
-    T.StructField("state_key", T.StringType()), T.StructField("ineligible", T.BooleanType()),
-    T.StructField("nr_cpf_candidato", T.StringType()), T.StructField("link_pass", T.IntegerType()),
-])
-
 STATUS_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("nr_cpf_candidato", T.StringType()),
     T.StructField("link_pass", T.IntegerType()), T.StructField("status", T.StringType()),
@@ -57,20 +50,45 @@ STATUS_SCHEMA = T.StructType([
 STATUS_KEYS = ("row_id", "nr_cpf_candidato")
 
 
+def registry_by_key(keys: linking.KeyTables) -> DataFrame:
+    """Per tolerant key, the eligible person IDs that have it, and whether an ineligible candidate does."""
+    eligible = keys.eligible.withColumn("ineligible", F.lit(False))
+    ineligible = keys.ineligible.select(*linking.KEYS, F.lit(None).cast("string").alias("nr_cpf_candidato"),
+                                        F.lit(True).alias("ineligible"))
+    return eligible.unionByName(ineligible).groupBy(*linking.KEYS).agg(
+        F.collect_set("nr_cpf_candidato").alias("ids"), F.max("ineligible").alias("ineligible"))
+
+
+def lookup_lines(lines: DataFrame, registry: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Both passes of the tolerant lookup for streamed lines, like ``linking.lookup_two_passes``.
+
+    A line is looked up by its own state key and by the rewritten one; the
+    second counts only if the first finds nothing.
+    """
+    keyed_lines = linking.profile_keys(lines).withColumn("own_key", F.col("state_key"))
+    found = linking.rewrite_state_keys(keyed_lines, aliases, keyed=True)
+    for number, state in ((1, "own_key"), (2, "state_key")):
+        side = registry.select(*[F.col(k).alias(f"{k}_{number}") for k in linking.KEYS],
+                               F.struct("ids", "ineligible").alias(f"entry_{number}"))
+        same = (F.col("name_key") == F.col(f"name_key_{number}")) & (F.col(state) == F.col(f"state_key_{number}"))
+        found = found.join(side, same & (F.col("figure_id") == F.col(f"figure_id_{number}")), "left")
+    entry = F.coalesce("entry_1", "entry_2")
+    ineligible = F.coalesce(entry["ineligible"], F.lit(False))
+    return found.select("row_id", "figure_id", "url", ineligible.alias("ineligible"),
+                        F.when(F.col("entry_1").isNull(), 2).otherwise(1).alias("link_pass"),
+                        F.explode_outer(F.when(~ineligible, entry["ids"])).alias("nr_cpf_candidato"))
+
+
 class LinkStatusSink:
-    """``foreachBatch`` sink keeping every line's tolerant-link status current.
-
-    For each batch of new lines: look them up in both registries (a line's
-    own result never changes later), log those links under the batch
-    number, then recompute statuses for every person ID the batch touched,
-    from all links logged so far, and upsert them into the status table.
-    Replaying a batch rewrites the same two partitions, so restarts are
-    idempotent.
+    """Keeps every line's tolerant-link status current in a table.
+
+    A line's status depends on all lines of the same person, which the
+    stream keeps as its state. So a batch costs as much as the people it
+    touches have lines, however long the stream has run.
     """
 
-    def __init__(self, keys: linking.KeyTables, folder: str):
-        self.keys = keys
-        self.links_path = f"{folder}/links"
+    def __init__(self, registry: DataFrame, aliases: DataFrame, folder: str):
+        self.registry, self.aliases = registry, aliases
         self.status_path = f"{folder}/status"
 
     @classmethod
@@ -79,37 +97,31 @@ class LinkStatusSink:
         """A sink whose registry keys are computed once and stored, not per batch."""
         keys = linking.key_tables(eligible, ineligible, aliases)
         stored = []
-        for name, df in zip(linking.KeyTables._fields, keys):
+        for name, df in (("registry", registry_by_key(keys)), ("aliases", keys.aliases)):
             df.write.mode("errorifexists").parquet(f"{folder}/static/{name}")
             stored.append(spark.read.parquet(f"{folder}/static/{name}"))
-        return cls(linking.KeyTables(*stored), folder)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed_lines = linking.profile_keys(batch).persist()
-        found = linking.lookup_two_passes(keyed_lines, self.keys) \
-            .withColumn("link_pass", F.col("link_pass").cast("int")) \
-            .select(*LINK_SCHEMA.fieldNames()).persist()
+        return cls(*stored, folder)
+
+    def people(self, stream: DataFrame) -> DataFrame:
+        """All lines so far of each person; a line without one stands alone. A line that comes again counts once."""
+        found = lookup_lines(stream, self.registry, self.aliases)
+        alone = F.when(F.col("nr_cpf_candidato").isNull(), F.col("row_id"))
+        return found.groupBy("nr_cpf_candidato", alone.alias("alone")).agg(
+            F.collect_set(F.struct("row_id", "figure_id", "url", "ineligible", "link_pass")).alias("lines"))
+
+    def __call__(self, people: DataFrame, batch_id: int) -> None:
+        lines = people.select("nr_cpf_candidato", F.inline("lines")).persist()
         try:
-            keyed.write_batch(found, self.links_path, batch_id)
-            logged = keyed.read_log(spark, self.links_path, LINK_SCHEMA, up_to=batch_id) \
-                .drop(keyed.BATCH_COLUMN)
-            touched = found.filter(F.col("nr_cpf_candidato").isNotNull()) \
-                .select("nr_cpf_candidato").distinct()
-            affected = logged.join(touched, "nr_cpf_candidato", "left_semi") \
-                .unionByName(found.filter(F.col("nr_cpf_candidato").isNull()))
-            statuses = linking.assign_status(affected).select(*STATUS_SCHEMA.fieldNames())
-            keyed.write_batch(statuses, self.status_path, batch_id)
+            keyed.write_batch(linking.assign_status(lines).select(*STATUS_SCHEMA.fieldNames()), self.status_path, batch_id)
         finally:
-            found.unpersist()
-            keyed_lines.unpersist()
+            lines.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The status table: the latest status of every (line, person ID)."""
+        """The latest status of every (line, person ID)."""
         return keyed.read_latest(spark, self.status_path, STATUS_SCHEMA, STATUS_KEYS)
 
 
 def link_profiles(stream: DataFrame, sink: LinkStatusSink, checkpoint: str) -> StreamingQuery:
-    """Run the tolerant linking over the stream of new (first-seen) lines."""
-    return (stream.dropDuplicates(["row_id"]).writeStream.foreachBatch(sink)
+    """Run the tolerant linking over the stream of arriving lines."""
+    return (sink.people(stream).writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
