@@ -38,15 +38,14 @@ EXPANDED_LETTERS = (("Æ", "AE"), ("æ", "ae"), ("Œ", "OE"), ("œ", "oe"),
                     ("ß", "ss"), ("ẞ", "SS"), ("Ĳ", "IJ"), ("ĳ", "ij"))
 
 
-# Marks that follow a letter in decomposed text.
-COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+# Marks that follow their Latin letter in decomposed text; other scripts keep theirs.
+MARKED_LATIN = r"(\p{IsLatin})[\x{0300}-\x{036F}]+"
 
 
 def _decomposable_latin() -> tuple[str, str]:
     """Latin letters that decompose into a plain or stroked letter plus combining marks.
 
-    Combining marks of their own come last without a counterpart, which
-    ``translate`` reads as deletion. The table is derived from the Unicode decomposition of Latin-1 Supplement,
+    The table is derived from the Unicode decomposition of Latin-1 Supplement,
     Latin Extended-A and -B and Latin Extended Additional, rather than listed.
     """
     src, dst = [], []
@@ -63,7 +62,7 @@ def _decomposable_latin() -> tuple[str, str]:
     for pair in STROKED_LETTERS.split():
         src.append(pair[0])
         dst.append(pair[1])
-    return "".join(src) + COMBINING_MARKS, "".join(dst)
+    return "".join(src), "".join(dst)
 
 
 def _expanded_with_marks() -> tuple[tuple[str, str], ...]:
@@ -84,7 +83,7 @@ def _key_table() -> tuple[str, str]:
     Letters to delete come last with no counterpart, which ``translate``
     reads as deletion.
     """
-    keep_src, keep_dst, drop = [], [], ["s", "z", *COMBINING_MARKS]
+    keep_src, keep_dst, drop = [], [], ["s", "z"]
     for src, dst in zip(FOLD_FROM, FOLD_TO):
         (drop.append(src) if dst in "sz" else (keep_src.append(src), keep_dst.append(dst)))
     return "".join(keep_src) + "".join(drop), "".join(keep_dst)
@@ -102,6 +101,11 @@ def lowercase(c: ColumnOrName) -> Column:
     return F.lower(_col(c))
 
 
+def _without_marks(c: Column) -> Column:
+    """Latin letters without the combining marks that follow them."""
+    return F.regexp_replace(c, MARKED_LATIN, "$1")
+
+
 def fold_ascii(c: ColumnOrName) -> Column:
     """Map each accented Latin letter to its plain letter; keep case and all else.
 
@@ -109,7 +113,7 @@ def fold_ascii(c: ColumnOrName) -> Column:
     ``replace`` calls handles the few that become two letters (æ, œ, ß, ĳ).
     Folding twice equals folding once.
     """
-    out = F.translate(_col(c), FOLD_FROM, FOLD_TO)
+    out = F.translate(_without_marks(_col(c)), FOLD_FROM, FOLD_TO)
     for letter, plain in EXPANDED_LETTERS:
         out = F.replace(out, F.lit(letter), F.lit(plain))
     return out
@@ -211,7 +215,7 @@ def match_key(c: ColumnOrName) -> Column:
     whose table sends letters that fold to ``s`` or ``z`` straight to
     deletion; white space is deleted by a second ``translate``.
     """
-    out = F.lower(_col(c))
+    out = _without_marks(F.lower(_col(c)))
     for letter, plain in EXPANDED_LETTERS:
         if letter == letter.lower():
             out = F.replace(out, F.lit(letter), F.lit(plain))

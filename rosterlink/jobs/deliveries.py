@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rosterlink import config
 from rosterlink.jobs import duck
+from rosterlink.jobs.linking import stored_links
 from rosterlink.jobs.profiles import CONSOLIDATE_PROFILES_SQL
 from rosterlink.operators import dedup
 from rosterlink.operators.audit import distinct_count as count_distinct_ids
@@ -174,7 +175,8 @@ def recover_leftovers(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     out = run_folder(spark, "recover_leftovers")
-    links = plans.exact_links(consolidated(t), prepared(t, FIRST_SNAPSHOT))
+    snapshots.write_new(plans.exact_links(consolidated(t), prepared(t, FIRST_SNAPSHOT)), f"{out}/links")
+    links = snapshots.read_stored(spark, f"{out}/links")
     delivered = plans.deliveries_of(t.past_deliveries, FIRST_DELIVERY)
     corrections = t.reviews.filter(F.col("review_round") == F.lit("corrections"))
     remaining = prepared(t, SECOND_SNAPSHOT).join(delivered.select(ID), ID, "left_anti")
@@ -187,9 +189,9 @@ def recover_leftovers(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def _new_links(t: Tables, eligible, ineligible) -> DataFrame:
+def _new_links(t: Tables, out: str, eligible, ineligible) -> DataFrame:
     lines = profile_lines(t.profiles, LINE_COLUMNS)
-    links = linking.link_backlog(lines, eligible, ineligible, t.name_aliases)
+    links = stored_links(t.spark, out, lines, eligible, ineligible, t.name_aliases)
     accepted = links.filter(F.col("status") == "accepted").select("row_id", ID)
     linked = lines.join(accepted, "row_id").select(*DELIVERY)
     return linked.unionByName(plans.accepted_reviews(t.reviews))
@@ -207,7 +209,7 @@ def merge_delivery(spark: SparkSession, root: str) -> DataFrame:
     date = resolve_snapshot(reg, None)
     snapshots.write_new(prepare(reg, date).table, f"{out}/registry")
     eligible = snapshots.read_stored(spark, f"{out}/registry")
-    snapshots.write_new(_new_links(t, eligible, ineligible_registry(reg, date)), f"{out}/new_rows")
+    snapshots.write_new(_new_links(t, out, eligible, ineligible_registry(reg, date)), f"{out}/new_rows")
     new = snapshots.read_stored(spark, f"{out}/new_rows")
     previous = plans.deliveries_of(t.past_deliveries, SECOND_DELIVERY)
     merged = plans.merge_delivery(previous, eligible, new, t.parties)
@@ -235,8 +237,7 @@ def tolerant_delivery(spark: SparkSession, root: str, previous: DataFrame | None
     ineligible = ineligible_registry(reg, date)
     lines = profile_lines(t.profiles, LINE_COLUMNS)
     links_path = f"{out}/links"
-    snapshots.write_new(linking.link_backlog(lines, eligible, ineligible, t.name_aliases),
-                       links_path)
+    snapshots.write_new(stored_links(spark, out, lines, eligible, ineligible, t.name_aliases), links_path)
     links = snapshots.read_stored(spark, links_path)
     to_review = review_rows(links, lines)
     review.export_review(to_review, f"{out}/review_export", [ID], ["row_id"])

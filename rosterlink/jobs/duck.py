@@ -7,7 +7,7 @@ formulation. These helpers return SQL expression text.
 
 from __future__ import annotations
 
-from rosterlink.functions.text import (EXPANDED_LETTERS, FOLD_FROM, FOLD_TO, OFFICE_RULES,
+from rosterlink.functions.text import (EXPANDED_LETTERS, FOLD_FROM, FOLD_TO, MARKED_LATIN, OFFICE_RULES,
                                        PROFILE_OFFICE_RULES, WHITESPACE_CLASS,
                                        WORD_SEPARATOR_CLASS)
 
@@ -21,7 +21,8 @@ def q(text: str) -> str:
 
 
 def fold(x: str) -> str:
-    out = f"translate({x}, {q(FOLD_FROM)}, {q(FOLD_TO)})"
+    out = f"regexp_replace({x}, {q(MARKED_LATIN.replace('IsLatin', 'Latin'))}, '\\1', 'g')"
+    out = f"translate({out}, {q(FOLD_FROM)}, {q(FOLD_TO)})"
     for letter, plain in EXPANDED_LETTERS:
         out = f"replace({out}, {q(letter)}, {q(plain)})"
     return out

@@ -15,7 +15,7 @@ from rosterlink.plans import linking
 from rosterlink.plans.profiles import LINK_COLUMNS, profile_lines
 from rosterlink.plans.registry import ineligible_registry, prepare_registry, resolve_snapshot
 from rosterlink.session import run_folder
-from rosterlink.sources.snapshots import read_stored, write_new
+from rosterlink.sources.snapshots import read_stored, write_counted, write_new
 from rosterlink.sources.tables import Tables
 
 
@@ -33,17 +33,28 @@ def backlog_links(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -
                                 t.name_aliases, extra)
 
 
+def stored_links(spark: SparkSession, out: str, lines: DataFrame, eligible: DataFrame, ineligible: DataFrame,
+                 aliases: DataFrame) -> DataFrame:
+    """``linking.link_backlog`` with its lookup stored below ``out``, as statuses are derived from it several times."""
+    write_new(linking.two_pass_lookup(lines, eligible, ineligible, aliases), f"{out}/lookup")
+    return linking.assign_status(read_stored(spark, f"{out}/lookup"))
+
+
 def link_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Every profile line linked in two tolerant passes, with its status.
 
-    The links are stored once; their counts by pass and status are reported beside them.
+    The links are stored once, and counted by pass and status meanwhile; the
+    counts are the run's table ``report``.
     """
-    out = run_folder(spark, "link_backlog")
-    write_new(backlog_links(spark, root).select("row_id", "nr_cpf_candidato", "link_pass", "status"),
-              f"{out}/links")
-    links = read_stored(spark, f"{out}/links")
-    write_new(linking.status_counts(links), f"{out}/report")
-    return links
+    t, out = Tables(spark, root), run_folder(spark, "link_backlog")
+    links = stored_links(spark, out, profile_lines(t.profiles, LINK_COLUMNS), *registries(t), t.name_aliases) \
+        .select("row_id", "nr_cpf_candidato", "link_pass", "status")
+    kinds = {f"{link_pass} {status}": (F.col("link_pass") == link_pass) & (F.col("status") == status)
+             for link_pass in (1, 2) for status in linking.STATUSES}
+    counts = write_counted(links, f"{out}/links", **{kind: F.count_if(condition) for kind, condition in kinds.items()})
+    report = [(int(kind[0]), kind[2:], n) for kind, n in counts.items() if n]
+    write_new(spark.createDataFrame(report, "link_pass int, status string, n_rows long").coalesce(1), f"{out}/report")
+    return read_stored(spark, f"{out}/links")
 
 
 def link_status_counts(spark: SparkSession, root: str) -> DataFrame:

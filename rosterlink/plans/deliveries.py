@@ -241,21 +241,23 @@ def merge_report(previous: DataFrame, prepared: DataFrame, new: DataFrame,
                  merged: DataFrame) -> DataFrame:
     """Kept rows, lapsed IDs, registry IDs still missing, and new rows dropped as delivered.
 
-    Computed from the merge's inputs and its (stored) result, so the merge
-    itself is not recomputed for each figure.
+    Computed from the merge's inputs and its (stored) result in one
+    aggregation per ID over all of them. A NULL ID equals no other.
     """
-    ids = prepared.select(ID).distinct()
-
-    def metric(name, df):
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
-    kept = merged.filter(F.col("origin") == "previous")
-    kept_ids = kept.select(ID).distinct()
-    lapsed = previous.select(ID).distinct().join(ids, ID, "left_anti")
-    missing = ids.join(merged.select(ID).distinct(), ID, "left_anti")
-    dropped = new.join(kept_ids, ID, "left_semi")
-    return metric("kept_rows", kept).unionByName(metric("lapsed_ids", lapsed)) \
-        .unionByName(metric("missing_registry_ids", missing)) \
-        .unionByName(metric("new_rows_already_delivered", dropped))
+    sides = {"previous": previous, "registry": prepared, "new": new,
+             "kept": merged.filter(F.col("origin") == "previous"), "added": merged.filter(F.col("origin") != "previous")}
+    rows = None
+    for side, df in sides.items():
+        one = df.select(ID, F.lit(side).alias("side"))
+        rows = one if rows is None else rows.unionByName(one)
+    per_id = rows.groupBy(ID).agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+    known = F.col(ID).isNotNull()
+    totals = per_id.agg(
+        F.coalesce(F.sum("kept"), F.lit(0)).alias("kept_rows"),
+        F.count_if((F.col("previous") > 0) & ~(known & (F.col("registry") > 0))).alias("lapsed_ids"),
+        F.count_if((F.col("registry") > 0) & ~(known & (F.col("kept") + F.col("added") > 0))).alias("missing_registry_ids"),
+        F.coalesce(F.sum(F.when(known & (F.col("kept") > 0), F.col("new"))), F.lit(0)).alias("new_rows_already_delivered"))
+    return totals.unpivot([], totals.columns, "metric", "value")
 
 
 def registry_gaps(prepared: DataFrame, delivery: DataFrame, aliases: DataFrame) -> DataFrame:

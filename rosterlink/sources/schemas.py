@@ -57,8 +57,14 @@ PAST_DELIVERIES = T.StructType([
     T.StructField("delivered_on", T.DateType()), *_text(*config.DELIVERY_COLUMNS),
 ])
 
+HAND_CORRECTIONS = T.StructType([
+    T.StructField("correction_id", T.LongType()), *_text(*config.DELIVERY_COLUMNS),
+    T.StructField("corrected_at", T.TimestampNTZType()),
+])
+
 BY_TABLE = {
     "divisions": DIVISIONS, "parties": PARTIES, "name_aliases": NAME_ALIASES,
     "registry": REGISTRY, "profiles": PROFILES, "legacy_profiles": LEGACY_PROFILES,
     "extra_profiles": EXTRA_PROFILES, "reviews": REVIEWS, "past_deliveries": PAST_DELIVERIES,
+    "hand_corrections": HAND_CORRECTIONS,
 }

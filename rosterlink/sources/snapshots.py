@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,13 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, **counts: Column) -> dict[str, int]:
+    """``write_new``, with aggregates that are taken while the rows are written, not by a run of their own."""
+    observed = Observation()
+    write_new(df.observe(observed, *[count.alias(name) for name, count in counts.items()]), path)
+    return observed.get
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
