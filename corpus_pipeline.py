@@ -8,7 +8,6 @@ benchmark.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlink.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules
 from rosterlink.llm.jobs import trusted_texts
@@ -18,9 +17,7 @@ from rosterlink.sources.tables import read_table
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    rules = quality_classifier.learn(quality_classifier.measured(docs, "doc_id"), "doc_id",
-                                     read_table(spark, sf_dir, "labels"))
-    return docs.filter(quality_classifier.quality(rules, F.col("text")) >= quality_classifier.ACCEPTED)
+    return quality_classifier.keep_good(docs, "doc_id", read_table(spark, sf_dir, "labels"))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_classifier_learns_and_runs_as_a_column(spark):
     assert odd.filter(score.between(0, 1)).count() == odd.count()
 
 
+def test_accepted_rows_are_measured_once(spark):
+    documents = texts(spark)
+    kept = quality_classifier.keep_good(documents, "doc_id", documents.select("doc_id", "quality"))
+    assert kept.columns == documents.columns
+    assert {r.quality for r in kept.filter(quality_classifier.held_out(F.col("doc_id"))).collect()} == {1}
+    assert "regexp" not in kept._jdf.queryExecution().toString()
+
+
 def test_nothing_to_learn_from(spark):
     documents = texts(spark)
     stats = quality_classifier.measured(documents, "doc_id")
