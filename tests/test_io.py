@@ -97,6 +97,19 @@ def test_publish_partitioned_replaces_only_its_dates(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [("a", d1), ("c", d2)]
 
 
+def test_published_partitions_are_not_gathered(spark, scratch):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None)], "v string, p string")
+    snapshots.publish_partitioned(df, f"{scratch}/p", "p")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are large
+    try:
+        back = snapshots.read_partitioned(spark, f"{scratch}/p", df.schema, "p")
+        assert "SortMergeJoin" not in back._jdf.queryExecution().executedPlan().toString()
+        assert back.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_snapshot_replaces_and_keeps_types(spark, scratch):
     df = spark.createDataFrame([("00001", 1)], "id string, n long")
     snapshots.snapshot(df, f"{scratch}/s")
