@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "_batch"
+# Files are taken into one batch up to this size, so that batches don't grow in number with the files of a table.
+BATCH_BYTES = 512 << 20
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -27,10 +27,10 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def registry_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def registry_stream(spark: SparkSession, folder: str, batch_bytes: int = keyed.BATCH_BYTES) -> DataFrame:
     """Registry snapshot files read as a stream with the declared schema."""
     return (spark.readStream.schema(REGISTRY_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def candidacy_state(stream: DataFrame) -> DataFrame:

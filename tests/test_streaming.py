@@ -54,6 +54,15 @@ def test_registry_status_stream_upserts_by_candidacy(spark, tmp_path):
     }
 
 
+def test_many_registry_files_are_one_batch(spark, tmp_path):
+    src, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    for number in range(6):
+        append(spark, [registry_row(number, 1, "APTO")], schemas.REGISTRY, src)
+    registry_streams.track_registry(registry_streams.registry_stream(spark, src), table, ck).awaitTermination()
+    assert spark.read.parquet(table).select("_batch").distinct().count() == 1
+    assert registry_streams.registry_status(spark, table).count() == 6
+
+
 def test_link_status_stream_updates_earlier_lines(spark, tmp_path):
     # Made-up names and IDs: two lines of one candidate arrive a day apart.
     eligible = spark.createDataFrame([("00000000001", "ANA LIMA", "10", "ACRE")],
