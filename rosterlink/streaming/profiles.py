@@ -24,10 +24,10 @@ from rosterlink.sources import keyed, schemas
 PROFILE_SCHEMA = schemas.PROFILES
 
 
-def profile_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
+def profile_stream(spark: SparkSession, folder: str, batch_bytes: int = keyed.BATCH_BYTES) -> DataFrame:
     """Profile lines read as a stream of Parquet files with the declared schema."""
     return (spark.readStream.schema(PROFILE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def dedup_profiles(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:

@@ -63,6 +63,16 @@ def test_many_registry_files_are_one_batch(spark, tmp_path):
     assert registry_streams.registry_status(spark, table).count() == 6
 
 
+def test_many_profile_files_are_one_batch(spark, tmp_path):
+    src, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    for number in range(6):
+        append(spark, [profile_row(number, 1)], schemas.PROFILES, src)
+    seen = []
+    profile_streams.profile_stream(spark, src).writeStream.foreachBatch(lambda rows, _: seen.append(rows.count())) \
+        .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination()
+    assert seen == [6]
+
+
 def test_link_status_stream_updates_earlier_lines(spark, tmp_path):
     # Made-up names and IDs: two lines of one candidate arrive a day apart.
     eligible = spark.createDataFrame([("00000000001", "ANA LIMA", "10", "ACRE")],
