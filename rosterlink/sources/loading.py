@@ -34,19 +34,19 @@ def typed_columns(schema: T.StructType) -> tuple[list[Column], Column]:
     return columns, fits
 
 
-def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
-    """Fail if any file lacks one of the columns, naming the first such file."""
+def require_columns(files: DataFrame, names: Sequence[str]) -> None:
+    """Fail if any file's header lacks one of the columns, naming the first such file."""
     missing = F.array_except(F.array(*map(F.lit, names)), "header")
-    lacking = rows.select("file", missing.alias("missing")).filter(F.size("missing") > 0).first()
+    lacking = files.select("file", missing.alias("missing")).filter(F.size("missing") > 0).first()
     if lacking:
         raise SchemaError(f"{lacking.file} lacks the columns {lacking.missing}")
 
 
 def file_contents(rows: DataFrame) -> DataFrame:
-    """``file, content``: a fingerprint of each file's header and records, in any order."""
+    """``file, header, content``: a fingerprint of each file's header and records, in any order."""
     one, other = (F.sum(F.xxhash64("record", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2))
     return rows.groupBy("file").agg(
-        F.md5(F.concat_ws("|", F.to_json(F.first("header")), F.count("*"), one, other)).alias("content"))
+        F.first("header").alias("header"), F.md5(F.concat_ws("|", F.to_json(F.first("header")), F.count("*"), one, other)).alias("content"))
 
 
 def loaded_files(spark: SparkSession, table: str) -> DataFrame:
@@ -70,14 +70,18 @@ def load_files(spark: SparkSession, folder: str, table: str, columns: Callable[[
     """
     load = uuid.uuid4().hex
     rows = read_rows(spark, list_files(spark, folder, include, exclude), seps=seps)
-    require_columns(rows, required)
+    file_contents(rows).write.mode("errorifexists").parquet(f"{table}/contents/{load}")
+    contents = spark.read.parquet(f"{table}/contents/{load}")
+    require_columns(contents, required)
     spark.createDataFrame([], FILES).write.mode("append").parquet(f"{table}/files")
-    contents = file_contents(rows).groupBy("content").agg(F.min("file").alias("file")) \
+    contents = contents.groupBy("content").agg(F.min("file").alias("file")) \
         .join(loaded_files(spark, table), "content", "left_anti").select("file", "content", F.lit(load).alias("load"))
     contents.write.mode("errorifexists").parquet(f"{table}/found/{load}")
     new = spark.read.schema(FILES).parquet(f"{table}/found/{load}")
+    if new.isEmpty():
+        rows = rows.filter(F.lit(False))  # the files need not be read again
     wanted, fits = columns()
-    fresh = rows.join(new.select("file", "load"), "file").withColumn("fits", F.coalesce(fits, F.lit(False)))
+    fresh = rows.join(F.broadcast(new.select("file", "load")), "file").withColumn("fits", F.coalesce(fits, F.lit(False)))
     fresh.filter("fits").select(*wanted, "load").write.mode("append").parquet(f"{table}/rows")
     fresh.filter("not fits").select("file", "record", "load").write.mode("append").parquet(f"{table}/rejected")
     new.write.mode("append").parquet(f"{table}/files")
