@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterlink.llm import similarity_join
@@ -66,3 +68,11 @@ def test_texts_at_one_shingle_meet_across_batches(spark, monkeypatch, texts):
         test_equals_comparing_all_pairs(spark, monkeypatch, texts[:200], {"PAIRED": 5})
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_long_texts_differ_in_their_hash_classes():
+    (_, one), (_, other) = similarity_join.shingle_sets(pa.array([prose(3000, 1), prose(3000, 2)]))
+    rows = next(similarity_join._describe(np.zeros(similarity_join.COUNTERS, np.uint8))(iter([pa.RecordBatch.from_arrays(
+        [pa.array([1, 2]), pa.array([b"a", b"b"]), pa.array([prose(3000, 1), prose(3000, 2)])], names=["key", "node", "text"])])))
+    most = np.minimum(*map(np.array, rows.column("classes").to_pylist())).sum()
+    assert (100 + similarity_join.ALIKE) * most < similarity_join.ALIKE * (len(one) + len(other))
