@@ -9,7 +9,7 @@ from rosterlink import config
 from rosterlink.functions.text import match_key
 from rosterlink.jobs import duck
 from rosterlink.jobs.deliveries import BUILD_BACKLOG_SQL, FIRST_DELIVERY, REGISTRY_GAPS_SQL, SECOND_DELIVERY, consolidated
-from rosterlink.jobs.linking import registries
+from rosterlink.jobs.linking import registries, stored_links
 from rosterlink.plans import deliveries as plans
 from rosterlink.plans import linking, rescue
 from rosterlink.plans.near_names import near_names
@@ -33,13 +33,15 @@ def learned_link_rescue(spark: SparkSession, root: str, model: DataFrame | None
     eligible, ineligible = registries(t)
     write_new(eligible, f"{out}/registry")
     eligible = read_stored(spark, f"{out}/registry")
-    lines = profile_lines(t.profiles, ("row_id", *config.CONTRACT_COLUMNS))
-    links = linking.link_backlog(lines, eligible, ineligible, t.name_aliases)
+    write_new(profile_lines(t.profiles, ("row_id", *config.CONTRACT_COLUMNS)), f"{out}/lines")
+    lines = read_stored(spark, f"{out}/lines")
+    links = stored_links(spark, out, lines, eligible, ineligible, t.name_aliases)
     unmatched = linking.unmatched_report(links, lines).select("row_id")
     write_new(lines.join(unmatched, "row_id"), f"{out}/unmatched")
     unmatched = read_stored(spark, f"{out}/unmatched")
 
-    entries = rescue.comparable_entries(eligible)
+    write_new(rescue.comparable_entries(eligible), f"{out}/entries")
+    entries = read_stored(spark, f"{out}/entries")
     earlier = plans.deliveries_of(t.past_deliveries, FIRST_DELIVERY)
     if model is None:
         model = rescue.learn_weights(earlier, entries, t.name_aliases)

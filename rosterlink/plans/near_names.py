@@ -1,40 +1,57 @@
 """Find names within two edits of each other by an equi-join.
 
-If two edits turn one name into another, then one half of it has at most one
-edit. Texts within one edit have a text in common once each has lost at most
-one character. So every name is indexed by its halves, whole and with each
-character left out, and a name is looked up by the halves it could share.
-Names that meet are compared exactly; no others are.
+Cut a name into four pieces. Two edits change at most two of them, so the other
+name holds two pieces unchanged, each at most two characters from its place. So
+every name is indexed by each two of its pieces, and a name is looked up by the
+texts that could be two pieces of another. Names that meet are compared exactly;
+no others are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_EDITS = 2
+PIECES = 2 + MOST_EDITS
+WAY = ("one", "other", "longer", "one_moved", "other_moved")
 
 
-def _shortened(half: Column) -> Column:
-    """A text, and the same text without each one of its characters."""
-    without = F.transform(F.sequence(F.lit(1), F.length(half)),
-                          lambda i: F.concat(F.substring(half, 1, i - 1), F.substring(half, i + 1, F.length(half))))
-    return F.when(F.length(half) > 0, F.array_append(without, half)).otherwise(F.array(half))
+def _moves(one: int, other: int) -> Iterator[tuple[int, int, int]]:
+    """How much longer the other name can be, and how far two pieces that it shares can have moved.
+
+    Each edit belongs to a piece: what is inserted between two, to the later
+    one. So nothing moves the first piece or parts neighbours without changing one.
+    """
+    steps = range(-MOST_EDITS, MOST_EDITS + 1)
+    for before in steps if one > 0 else (0,):
+        for between in steps if other > one + 1 else (0,):
+            for after in steps if other < PIECES - 1 else (0,):
+                if abs(before) + abs(between) + abs(after) <= MOST_EDITS:
+                    yield -(before + between + after), before, before + between
 
 
-def _entries(names: DataFrame, text: str, on: Sequence[str], halves: Iterable[tuple[str, Column]]) -> DataFrame:
-    """The names, once for each text they are found by."""
+def _entries(names: DataFrame, text: str, on: Sequence[str], found_by: Iterable[tuple[int, ...]]) -> DataFrame:
+    """The names, once for each two pieces they are found by.
+
+    These are given by their numbers, how much longer the other name is, and how far each has moved.
+    """
     known = F.lit(True)
     for column in (text, *on):
         known &= F.col(column).isNotNull()
-    found_by = F.flatten(F.array(*[_hashed(side, _shortened(half), on) for side, half in halves]))
-    return names.filter(known).withColumn("__half", F.explode(F.array_distinct(found_by)))
+    ways = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(WAY, way, strict=True)]) for way in found_by])
+    size = F.length(text) + F.col("__way.longer")
 
+    def piece(number: Column, moved: Column) -> Column:
+        start, end = (F.floor(size * n / PIECES).cast("int") for n in (number, number + 1))
+        return F.substring(text, start + moved + 1, end - start)
 
-def _hashed(side: str, halves: Column, on: Sequence[str]) -> Column:
-    return F.transform(halves, lambda half: F.xxhash64(F.lit(side), half, *on))
+    one, other = F.col("__way.one"), F.col("__way.other")
+    pieces = F.xxhash64(one, other, size, piece(one, F.col("__way.one_moved")), piece(other, F.col("__way.other_moved")), *on)
+    return names.filter(known).withColumn("__way", F.explode(ways)).withColumn("__pieces", pieces).drop("__way")
 
 
 def near_names(one: DataFrame, other: DataFrame, ids: tuple[str, str], text: str, on: Sequence[str] = ()) -> DataFrame:
@@ -43,21 +60,18 @@ def near_names(one: DataFrame, other: DataFrame, ids: tuple[str, str], text: str
     An edit inserts, deletes or replaces a character. ``ids`` name the first
     table's and the second table's own ID; both have the text column and the
     ``on`` columns, which must be equal. NULL is near nothing. ``other`` is
-    the side to index: it takes a fifth of the rows per name.
+    the side to index, better the larger one: it takes a ninth of the rows per name.
     """
-    length = F.length(text)
-    half = F.floor(length / 2).cast("int")
-    index = [("start", F.left(text, half)), ("end", F.right(text, length - half))]
-    # The other name is up to two characters shorter or longer, and its half may have gained or lost one.
-    lookup = [(side, cut(F.col(text), F.greatest(size + F.lit(change), F.lit(0))))
-              for side, cut, size in (("start", F.left, half), ("end", F.right, length - half))
-              for change in range(-MOST_EDITS, MOST_EDITS + 1)]
+    pairs = list(combinations(range(PIECES), 2))
+    index = [(*pair, 0, 0, 0) for pair in pairs]
+    lookup = [(*pair, *moves) for pair in pairs for moves in _moves(*pair)]
     left = _entries(one.select(ids[0], text, *on), text, on, lookup)
     right = _entries(other.select(ids[1], text, *on), text, on, index).select(
-        "__half", ids[1], F.col(text).alias("__text"), *[F.col(c).alias(f"__{c}") for c in on])
+        "__pieces", ids[1], F.col(text).alias("__text"), *[F.col(c).alias(f"__{c}") for c in on])
     distance = F.levenshtein(text, "__text", MOST_EDITS)
     same = F.lit(True)
     for column in on:
         same &= F.col(column) == F.col(f"__{column}")
-    return left.join(right, "__half").withColumn("distance", distance) \
+    # Both sides have many times the rows of their tables, by whose size Spark would choose to send one to every task.
+    return left.join(right.hint("merge"), "__pieces").withColumn("distance", distance) \
         .filter(same & (F.col("distance") >= 0)).select(*ids, "distance").distinct()

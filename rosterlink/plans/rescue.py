@@ -6,6 +6,9 @@ the names are, and whether ballot name, ballot number, party and office agree,
 differ or are missing. A logistic regression learns how much each says for a
 link. The model is a small table of weights, so it can be read, stored and
 used by later runs.
+
+The registry is joined by sorting: a small file of it can be far larger in
+memory, too large to pass through Spark's driver to every task.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def comparable_profiles(profiles: DataFrame, aliases: DataFrame, *kept: str) ->
 def compared_pairs(pairs: DataFrame, profiles: DataFrame, entries: DataFrame, row: str) -> DataFrame:
     """Pairs of profile and entry with what both say."""
     entry = entries.select(ID, *[F.col(c).alias(f"entry_{c}") for c in COMPARED])
-    return pairs.join(profiles, row).join(entry, ID)
+    return pairs.join(profiles, row).join(entry.hint("merge"), ID)
 
 
 def features() -> dict[str, Column]:
@@ -79,16 +82,17 @@ def learn_weights(delivery: DataFrame, entries: DataFrame, aliases: DataFrame) -
         .withColumn("row", F.xxhash64("linked_id", *COMPARED, "state_key"))
     own = linked.select("row", F.col("linked_id").alias(ID))
     namesakes = linked.select("row", "name_key", "state_key").join(
-        entries.select(ID, "name_key", "state_key"), ["name_key", "state_key"]).select("row", ID)
+        entries.select(ID, "name_key", "state_key").hint("merge"), ["name_key", "state_key"]).select("row", ID)
     hands = max(1, entries.count() // ENTRIES_PER_HAND)
     dealt = linked.select("row", "state_key", F.pmod("row", F.lit(hands)).alias("hand")).join(
-        entries.select(ID, "state_key", F.pmod(F.xxhash64(ID), F.lit(hands)).alias("hand")),
+        entries.select(ID, "state_key", F.pmod(F.xxhash64(ID), F.lit(hands)).alias("hand")).hint("merge"),
         ["state_key", "hand"]).select("row", ID)
     known = features()
     pairs = compared_pairs(own.unionByName(namesakes).unionByName(dealt).distinct(), linked, entries, "row").select(
         F.coalesce(F.col("linked_id") == F.col(ID), F.lit(False)).cast("double").alias("label"),
-        array_to_vector(F.array(*known.values())).alias("features"))
+        array_to_vector(F.array(*known.values())).alias("features")).persist()  # read several times
     model = LogisticRegression(regParam=1e-3, standardization=False).fit(pairs)
+    pairs.unpersist()
     weights = [(INTERCEPT, float(model.intercept)), *zip(known, map(float, model.coefficients), strict=True)]
     return delivery.sparkSession.createDataFrame(weights, "feature string, weight double").coalesce(1)
 

@@ -43,3 +43,9 @@ def test_names_meet_by_equality_only(spark, names):
     one = spark.createDataFrame(list(enumerate(names)), "row long, name string")
     plan = near_names(one, one.withColumnRenamed("row", "id"), ("row", "id"), "name")._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_names_are_not_sent_to_every_task(spark, names):
+    one = spark.createDataFrame(list(enumerate(names)), "row long, name string")
+    plan = near_names(one, one.withColumnRenamed("row", "id"), ("row", "id"), "name")._jdf.queryExecution().sparkPlan()
+    assert "Broadcast" not in plan.toString()
