@@ -68,7 +68,7 @@ def missing_candidate_leads(spark: SparkSession, root: str, delivered_on: str =
     eligible = read_stored(spark, f"{out}/registry")
     delivery = plans.deliveries_of(t.past_deliveries, delivered_on)
     lines = profile_lines(t.profiles, ("row_id", "figure_name", "figure_id", "district_id", "url"))
-    linked = linking.link_backlog(lines, eligible, ineligible, t.name_aliases).select(ID).distinct()
+    linked = stored_links(spark, out, lines, eligible, ineligible, t.name_aliases).select(ID).distinct()
     missing = plans.registry_gaps(eligible, delivery, t.name_aliases).join(linked, ID, "left_anti") \
         .withColumns({"name_key": match_key("nm_candidato"), "state_key": match_key("nm_ue")})
     write_new(missing, f"{out}/missing")
@@ -78,11 +78,11 @@ def missing_candidate_leads(spark: SparkSession, root: str, delivered_on: str =
         .filter(F.lower("url") != config.PLACEHOLDER_URL) \
         .select("figure_name", "figure_id", "url", match_key("figure_name").alias("name_key"),
                 match_key("district_id").alias("state_key")).distinct()
-    # NULL parts have a flag of their own, so that (x, NULL) and (NULL, x) are different pages.
-    page = F.md5(F.to_json(F.struct("figure_name", "figure_id", "url", "state_key")))
-    write_new(linking.rewrite_state_keys(pages, t.name_aliases).withColumn("page", page), f"{out}/pages")
+    # Numbered as they are stored; only these short numbers go along with the names.
+    write_new(linking.rewrite_state_keys(pages, t.name_aliases).withColumn("page", F.monotonically_increasing_id()),
+              f"{out}/pages")
     pages = read_stored(spark, f"{out}/pages")
-    near = near_names(pages, missing, ("page", ID), "name_key", ["state_key"])
+    near = near_names(missing, pages, (ID, "page"), "name_key", ["state_key"])
     leads = near.join(pages, "page").join(missing.select(ID, "nr_candidato"), ID).select(
         ID, "figure_name", "figure_id", "url", "distance",
         F.coalesce(F.col("figure_id") == F.col("nr_candidato"), F.lit(False)).alias("same_number")).distinct()
