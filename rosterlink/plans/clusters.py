@@ -9,7 +9,8 @@ Both steps are aggregations, pre-combined on the map side, so a huge group
 (say a URL shared by millions of lines) is never gathered into one task.
 After each round every line also adopts the label of the line its label
 names (pointer jumping), which halves chain lengths, so long chains need
-few rounds. Rounds repeat until no label changes; labels are checkpointed
+few rounds. Lines that share nothing take no part in them, and groups are known
+by a number. Rounds repeat until no label changes; labels are checkpointed
 into the session's checkpoint folder every round to cut the lineage.
 """
 
@@ -39,6 +40,16 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return by_url.unionByName(by_key).distinct()
 
 
+def shared_groups(member: DataFrame) -> DataFrame:
+    """Memberships of the groups with several lines, each group named by its smallest ``row_id``.
+
+    Groups that get the same name have that line in common, so they belong together.
+    """
+    shared = member.groupBy("group").agg(F.min("row_id").alias("first"), F.max("row_id").alias("last")) \
+        .filter("first < last").select("group", "first")
+    return member.join(shared, "group").select("row_id", F.col("first").alias("group")).distinct()
+
+
 def identity_clusters(lines: DataFrame) -> DataFrame:
     """``row_id, cluster_id, size`` for every distinct line.
 
@@ -46,19 +57,17 @@ def identity_clusters(lines: DataFrame) -> DataFrame:
     ``size`` its number of lines; a line with no shared identifier is its own
     cluster of size 1. Runs as many rounds as the longest chain needs.
     """
-    spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(lines.sparkSession)
     nodes = lines.select("row_id").distinct()
-    member = identity_groups(lines).checkpoint()
-    labels = nodes.select("row_id", F.col("row_id").alias("label")).checkpoint()
+    member = shared_groups(identity_groups(lines)).checkpoint()
+    labels = member.select("row_id", F.col("row_id").alias("label")).distinct().checkpoint()
     while True:
         group_label = member.join(labels, "row_id") \
             .groupBy("group").agg(F.min("label").alias("glabel"))
         best = member.join(group_label, "group") \
             .groupBy("row_id").agg(F.min("glabel").alias("best"))
-        spread = labels.join(best, "row_id", "left").select(
-            "row_id", F.col("label").alias("old"),
-            F.least("label", F.coalesce("best", "label")).alias("label"))
+        spread = labels.join(best, "row_id").select(
+            "row_id", F.col("label").alias("old"), F.least("label", "best").alias("label"))
         target = spread.select(F.col("row_id").alias("__t"), F.col("label").alias("__tl"))
         jumped = spread.join(target, spread["label"] == target["__t"], "inner").select(
             "row_id", "old", F.least("label", "__tl").alias("label")).checkpoint()
@@ -67,4 +76,6 @@ def identity_clusters(lines: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("row_id", F.col("label").alias("cluster_id"), "size")
+    clustered = labels.join(sizes, "label")
+    return nodes.join(clustered, "row_id", "left").select(
+        "row_id", F.coalesce("label", "row_id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("size"))

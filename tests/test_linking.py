@@ -7,7 +7,7 @@ import collections
 import unicodedata
 
 from rosterlink.plans import linking
-from rosterlink.plans.clusters import identity_clusters
+from rosterlink.plans.clusters import identity_clusters, shared_groups
 
 PROFILE_SCHEMA = ("row_id long, figure_name string, figure_id string, district_id string, "
                   "url string")
@@ -159,3 +159,8 @@ def test_identity_clusters_match_union_find(spark):
     df = spark.createDataFrame(lines, PROFILE_SCHEMA)
     got = {r["row_id"]: (r["cluster_id"], r["size"]) for r in identity_clusters(df).collect()}
     assert got == brute_clusters(lines)
+
+
+def test_only_lines_that_share_something_stay_in_groups(spark):
+    member = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "c"), (4, "d"), (2, "d")], "row_id long, group string")
+    assert sorted(map(tuple, shared_groups(member).collect())) == [(1, 1), (2, 1), (2, 2), (4, 2)]
