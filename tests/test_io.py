@@ -69,6 +69,14 @@ def test_json_round_trip_and_verification(spark, scratch):
     edited = df.withColumn("v", F.when(F.col("id") == "x", "z").otherwise(F.col("v")))
     diff = jsonl.export_differences(edited, jsonl.read_json(spark, f"{scratch}/j", df.schema))
     assert sorted(r["side"] for r in diff.collect()) == ["extra", "missing"]
+    found = jsonl.verify_json_export(spark, edited, f"{scratch}/j")
+    assert sorted((r["side"], r["v"]) for r in found.collect()) == [("extra", "y"), ("missing", "z")]
+
+
+def test_a_faithful_json_export_is_verified_without_moving_its_rows(spark, scratch):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    jsonl.write_json(df, f"{scratch}/j")
+    assert "Exchange" not in jsonl.verify_json_export(spark, df, f"{scratch}/j")._jdf.queryExecution().executedPlan().toString()
 
 
 def test_import_review_quarantines_bad_rows(spark, scratch):
