@@ -15,9 +15,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from rosterlink.operators.schema import SchemaError
-from rosterlink.sources.delimited import list_files, named_field, read_rows
+from rosterlink.sources.delimited import list_files, named_field, split_records
+from rosterlink.sources.records import read_records
 
 FILES = "file string, content string, load string"
 REJECTED = "file string, record string, load string"
@@ -68,8 +70,18 @@ def load_files(spark: SparkSession, folder: str, table: str, columns: Callable[[
     ``columns`` gives the table's columns from a record's fields, and the
     condition under which a record fits. Every file must have the ``required`` columns.
     """
+    # Headers, contents, rows and rejected records are all taken from the records, which are found once.
+    records = read_records(spark, list_files(spark, folder, include, exclude)).persist(StorageLevel.DISK_ONLY)
+    try:
+        _load_records(spark, records, table, columns, required, seps)
+    finally:
+        records.unpersist()
+
+
+def _load_records(spark: SparkSession, records: DataFrame, table: str, columns: Callable[[], tuple[list[Column], Column]],
+                  required: Sequence[str], seps: str) -> None:
     load = uuid.uuid4().hex
-    rows = read_rows(spark, list_files(spark, folder, include, exclude), seps=seps)
+    rows = split_records(records, seps=seps)
     file_contents(rows).write.mode("errorifexists").parquet(f"{table}/contents/{load}")
     contents = spark.read.parquet(f"{table}/contents/{load}")
     require_columns(contents, required)

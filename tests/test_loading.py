@@ -58,3 +58,12 @@ def test_a_load_that_stopped_does_not_count(spark, tmp_path):
     # rows of a load that never listed its files
     spark.read.parquet(f"{table}/rows").replace(1, 7).withColumn("load", F.lit("stopped")).write.mode("append").parquet(f"{table}/rows")
     assert [r.SQ_CANDIDATO for r in loading.read_loaded(spark, table, "rows", schemas.REGISTRY).collect()] == [1]
+
+
+def test_records_are_found_once_for_all_steps(spark, tmp_path, monkeypatch):
+    registry_file(tmp_path / "in", "a.csv", "1,2030-09-01,2030")
+    found, kept, find, check = [], [], loading.read_records, loading.require_columns
+    monkeypatch.setattr(loading, "read_records", lambda *args: found.append(find(*args)) or found[-1])
+    monkeypatch.setattr(loading, "require_columns", lambda *args: kept.append(found[0].storageLevel.useDisk) or check(*args))
+    jobs.load_registry(spark, str(tmp_path / "in"), str(tmp_path / "registry"))
+    assert len(found) == 1 and kept == [True] and not found[0].storageLevel.useDisk
