@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.jobs import deliveries as delivery_jobs
 from rosterlink import config
 from rosterlink.functions.text import fold_ascii, match_key
 from rosterlink.jobs import linking, standing
@@ -77,3 +78,9 @@ def test_only_latin_letters_lose_their_marks(spark):
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(fold_ascii("t"), match_key("t")).collect()
     assert [r[0] for r in got] == ["Jose", "й", "ab", "́", "sza", "ё", "eй"]
     assert [r[1] for r in got] == ["joe", "й", "ab", "́", "a", "ё", "eй"]
+
+
+def test_a_delivery_stores_its_profile_lines(spark):
+    delivery_jobs.tolerant_delivery(spark, data_root("sf0.001"))
+    lines = load_output(spark, "tolerant_delivery", "lines")
+    assert lines.count() == lines.select("row_id").distinct().count() > 0
